@@ -29,17 +29,21 @@ def utc_session(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none, rather than guessing a local path.
+    Falls back to a checkpoint folder already set on the context with
+    ``setCheckpointDir``; raises when neither names one, rather than guessing a
+    local path.
     """
-    path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not path:
-        path = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not path:
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for durable job output"
         )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
