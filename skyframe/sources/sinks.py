@@ -105,3 +105,36 @@ def committed_batch(spark: SparkSession, root: str, batch_key: str) -> bool:
     if commits is None:
         return False
     return commits.where(F.col("batch_key") == F.lit(batch_key)).limit(1).count() > 0
+
+
+def append_batch(spark: SparkSession, root: str, frames: Mapping[str, DataFrame], batch_key: str) -> bool:
+    """Append one micro-batch to append-only tables, exactly once per ``batch_key``.
+
+    A batch replayed after a restart finds its commit and writes nothing; a
+    batch stopped before its commit left only unreferenced folders, and is
+    written again in full. Returns True when this call committed the batch.
+    """
+    if committed_batch(spark, root, batch_key):
+        return False
+    publish(spark, root, frames, batch_key=batch_key)
+    return True
+
+
+def read_appended(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame | None:
+    """Every committed batch of an append-only table, unioned."""
+    commits = _commits(spark, root)
+    versions = [] if commits is None else [
+        r["version"] for r in commits.where(F.col("table_name") == F.lit(name)).select("version").collect()
+    ]
+    if not versions:
+        return None if schema is None else spark.createDataFrame([], schema)
+    paths = [f"{root.rstrip('/')}/{name}/v={v}" for v in versions]
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths)
+
+
+def latest_per_key(df: DataFrame, keys, order_col: str) -> DataFrame:
+    """Rows of the greatest ``order_col`` per key (last write wins), as a grouped max."""
+    others = [c for c in df.columns if c not in keys and c != order_col]
+    packed = df.groupBy(*keys).agg(F.max(F.struct(order_col, *others)).alias("_last"))
+    return packed.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in others])
