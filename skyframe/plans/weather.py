@@ -237,6 +237,27 @@ def validation_report(daily: DataFrame, monthly: DataFrame, group_by=()) -> Data
     )
 
 
+def station_validation_report(station_daily: DataFrame, station_monthly: DataFrame) -> DataFrame:
+    """Violations of V1..V8 per station, only (station, rule) pairs with violations."""
+    report = validation_report(station_daily, station_monthly, group_by=["station_id"])
+    return report.where(F.col("violations") > 0).select("station_id", "rule", "violations", "message")
+
+
+def publish_passing_stations(
+    spark: SparkSession, root: str, station_daily: DataFrame, station_monthly: DataFrame, report: DataFrame
+) -> dict:
+    """Publish the per-station tables of stations without any violation, together."""
+    failing = report.select("station_id").distinct()
+    return publish(
+        spark,
+        root,
+        {
+            "station_daily_weather": station_daily.join(failing, "station_id", "left_anti"),
+            "station_monthly_weather": station_monthly.join(failing, "station_id", "left_anti"),
+        },
+    )
+
+
 def daily_outliers(daily: DataFrame) -> DataFrame:
     return find_outliers(daily, ["id", "formatted_date"], DAILY_OUTLIER_RULES)
 
@@ -397,6 +418,19 @@ def run_weather_validation_report(spark: SparkSession, tables_dir: str) -> DataF
     return validation_report(daily_weather(clean_pos), monthly_weather(clean_observations(typed)))
 
 
+def run_station_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-station rule violations; stations without any get their tables published."""
+    typed = load_typed(spark, tables_dir)
+    clean_pos = clean_with_position(typed).checkpoint(eager=True)
+    station_daily = daily_weather(clean_pos, by_station=True)
+    station_monthly = station_monthly_weather(
+        clean_pos.select(*CONTENT_COLUMNS, "src_file_id", "src_line_no")
+    )
+    report = station_validation_report(station_daily, station_monthly).checkpoint(eager=True)
+    publish_passing_stations(spark, job_path(spark, "published_stations"), station_daily, station_monthly, report)
+    return report
+
+
 def run_daily_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_outliers(_daily(spark, tables_dir))
 

@@ -176,6 +176,54 @@ UNION ALL SELECT 'V7', count(*) FILTER (WHERE {_outside("avg_apparent_temperatur
 UNION ALL SELECT 'V8', count(*) FILTER (WHERE {_outside("avg_humidity", 0, 1)}), 'Humidity out of range!' FROM monthly
 """
 
+WEATHER_REFRESH_RUN_SQL = f"""
+WITH report AS ({WEATHER_VALIDATION_REPORT_SQL}),
+gate AS (SELECT coalesce(sum(violations), 0) = 0 AS ok FROM report)
+SELECT 'daily_weather' AS table_name, (SELECT count(*) FROM ({DAILY_WEATHER_SQL})) AS rows, gate.ok AS published
+FROM gate
+UNION ALL
+SELECT 'monthly_weather', (SELECT count(*) FROM ({MONTHLY_WEATHER_SQL})), gate.ok FROM gate
+"""
+
+STATION_VALIDATION_REPORT_SQL = f"""
+WITH {_CLEAN_POS_CTE},
+means AS (
+  SELECT station_id, CAST(formatted_date AS DATE) AS day, avg(temperature_c) AS avg_temperature_c,
+         avg(humidity) AS avg_humidity, avg(wind_speed_kmh) AS avg_wind_speed_kmh
+  FROM clean_pos GROUP BY 1, 2
+),
+daily AS (
+  SELECT c.station_id, m.avg_temperature_c, m.avg_humidity, m.avg_wind_speed_kmh
+  FROM clean_pos c JOIN means m ON c.station_id = m.station_id AND c.formatted_date = CAST(m.day AS TIMESTAMP)
+  WHERE c.summary IS NOT NULL AND c.precip_type IS NOT NULL
+    AND c.wind_bearing_deg IS NOT NULL AND c.visibility_km IS NOT NULL AND c.pressure_millibars IS NOT NULL
+),
+monthly AS (
+  SELECT station_id, avg(temperature_c) AS avg_temperature_c, avg(apparent_temperature_c) AS avg_apparent_temperature_c,
+         avg(humidity) AS avg_humidity
+  FROM clean_pos GROUP BY station_id, date_trunc('month', formatted_date)
+),
+report AS (
+  SELECT station_id, 'V1' AS rule, count(*) FILTER (WHERE {_missing("avg_temperature_c", "avg_humidity",
+         "avg_wind_speed_kmh")}) AS violations, 'Missing values in daily data!' AS message FROM daily GROUP BY 1
+  UNION ALL SELECT station_id, 'V2', count(*) FILTER (WHERE {_outside("avg_temperature_c", -50, 50)}),
+         'Temperature out of range!' FROM daily GROUP BY 1
+  UNION ALL SELECT station_id, 'V3', count(*) FILTER (WHERE {_outside("avg_humidity", 0, 1)}),
+         'Humidity out of range!' FROM daily GROUP BY 1
+  UNION ALL SELECT station_id, 'V4', count(*) FILTER (WHERE avg_wind_speed_kmh < 0), 'Negative wind speed!'
+         FROM daily GROUP BY 1
+  UNION ALL SELECT station_id, 'V5', count(*) FILTER (WHERE {_missing("avg_temperature_c",
+         "avg_apparent_temperature_c", "avg_humidity")}), 'Missing values in monthly data!' FROM monthly GROUP BY 1
+  UNION ALL SELECT station_id, 'V6', count(*) FILTER (WHERE {_outside("avg_temperature_c", -50, 50)}),
+         'Temperature out of range!' FROM monthly GROUP BY 1
+  UNION ALL SELECT station_id, 'V7', count(*) FILTER (WHERE {_outside("avg_apparent_temperature_c", -50, 50)}),
+         'Monthly apparent temperature out of range!' FROM monthly GROUP BY 1
+  UNION ALL SELECT station_id, 'V8', count(*) FILTER (WHERE {_outside("avg_humidity", 0, 1)}),
+         'Humidity out of range!' FROM monthly GROUP BY 1
+)
+SELECT station_id, rule, violations, message FROM report WHERE violations > 0
+"""
+
 DAILY_OUTLIERS_SQL = f"""
 WITH daily AS ({DAILY_WEATHER_SQL})
 SELECT 'D1' AS rule, id, formatted_date, avg_temperature_c AS value FROM daily
