@@ -50,7 +50,7 @@ _MEASURES = [
     "pressure_millibars",
 ]
 
-TYPED_READINGS_SQL = f"""
+TYPED_WITH_RAW_TIME_SQL = f"""
 SELECT r.file_id, r.line_no, r.station_id, timezone('UTC', r.ingested_at) AS ingested_at,
        {PARSED_TIME_SQL.format(t="r.formatted_date")} AS formatted_date,
        {_txt("summary")}, {_txt("precip_type")},
@@ -63,7 +63,7 @@ WHERE r.file_id IN (SELECT file_id FROM source_files WHERE member_name = 'observ
 _CONTENT = "station_id, formatted_date, summary, precip_type, " + ", ".join(_MEASURES)
 
 DEDUPLICATE_READINGS_SQL = f"""
-WITH typed AS ({TYPED_READINGS_SQL})
+WITH typed AS ({TYPED_WITH_RAW_TIME_SQL})
 SELECT {_CONTENT}, count(*) AS copies,
        min([epoch_us(ingested_at), file_id, line_no])[2] AS first_file_id,
        min([epoch_us(ingested_at), file_id, line_no])[3] AS first_line_no
@@ -71,7 +71,7 @@ FROM typed GROUP BY ALL
 """
 
 CLEAN_OBSERVATIONS_SQL = f"""
-WITH typed AS ({TYPED_READINGS_SQL})
+WITH typed AS ({TYPED_WITH_RAW_TIME_SQL})
 SELECT {_CONTENT},
        min([epoch_us(ingested_at), file_id, line_no])[2] AS src_file_id,
        min([epoch_us(ingested_at), file_id, line_no])[3] AS src_line_no
@@ -84,8 +84,8 @@ GROUP BY ALL
 # The clean set as a CTE named ``clean`` for the queries built on it.
 CLEAN_CTE = f"clean AS ({CLEAN_OBSERVATIONS_SQL})"
 
-TYPED_READINGS_OUT_SQL = f"""
-WITH typed AS ({TYPED_READINGS_SQL})
+TYPED_READINGS_SQL = f"""
+WITH typed AS ({TYPED_WITH_RAW_TIME_SQL})
 SELECT file_id, line_no, station_id, ingested_at, formatted_date, summary, precip_type, {", ".join(_MEASURES)}
 FROM typed
 """
@@ -105,7 +105,7 @@ FROM source_files
 """
 
 READING_QUARANTINE_SQL = f"""
-WITH typed AS ({TYPED_READINGS_SQL}),
+WITH typed AS ({TYPED_WITH_RAW_TIME_SQL}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY {_CONTENT} ORDER BY ingested_at, file_id, line_no) AS rn
   FROM typed
@@ -120,7 +120,7 @@ WHERE rn > 1 OR formatted_date IS NULL OR temperature_c IS NULL OR apparent_temp
 """
 
 LATEST_DELIVERY_READINGS_SQL = f"""
-WITH typed AS ({TYPED_READINGS_SQL}),
+WITH typed AS ({TYPED_WITH_RAW_TIME_SQL}),
 files AS (
   SELECT file_id, row_number() OVER (
            PARTITION BY station_id, split_part(archive_path, '/', 3)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the per-station analytics."""
 
-from .cleaning_sql import CLEAN_CTE, TIME_FORM_SQL, TYPED_READINGS_SQL
+from .cleaning_sql import CLEAN_CTE, TIME_FORM_SQL, TYPED_WITH_RAW_TIME_SQL
 from .weather_sql import WIND_CASE_SQL
 
 _DAILY = """
@@ -142,7 +142,7 @@ FROM p WHERE problem IS NOT NULL GROUP BY 1, 2
 """
 
 LATE_ARRIVALS_SQL = f"""
-WITH typed AS ({TYPED_READINGS_SQL})
+WITH typed AS ({TYPED_WITH_RAW_TIME_SQL})
 SELECT station_id, date_trunc('month', formatted_date)::DATE AS month, count(*) AS rows,
        count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(formatted_date) > 48 * 3600000000) AS late_rows,
        max((epoch_us(ingested_at) - epoch_us(formatted_date)) / 3600000000.0) AS max_delay_hours

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the daily/monthly weather queries."""
 
-from .cleaning_sql import CLEAN_CTE, TYPED_READINGS_SQL, _CONTENT
+from .cleaning_sql import CLEAN_CTE, TYPED_WITH_RAW_TIME_SQL, _CONTENT
 
 # Wind classes as a CASE over m/s (bounds cast to DOUBLE so division matches).
 WIND_CASE_SQL = """
@@ -118,7 +118,7 @@ FROM clean GROUP BY 1
 
 # Clean readings with the ingest time of their first copy, for source order.
 _CLEAN_POS_CTE = f"""
-typed AS ({TYPED_READINGS_SQL}),
+typed AS ({TYPED_WITH_RAW_TIME_SQL}),
 clean_pos AS (
   SELECT {_CONTENT},
          min([epoch_us(ingested_at), file_id, line_no]) AS pos
@@ -242,7 +242,7 @@ UNION ALL SELECT 'D6', id, month, avg_humidity FROM monthly WHERE {_outside("avg
 """
 
 READING_WIND_CLASS_SQL = f"""
-WITH typed AS ({TYPED_READINGS_SQL})
+WITH typed AS ({TYPED_WITH_RAW_TIME_SQL})
 SELECT file_id, line_no, wind_speed_kmh, {WIND_CASE_SQL.format(w="wind_speed_kmh")} AS wind_strength FROM typed
 """
 

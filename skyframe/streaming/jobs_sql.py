@@ -1,12 +1,12 @@
 """Reference SQL (DuckDB dialect): what each streaming job's final table holds
 once the whole stream has been processed."""
 
-from ..plans.cleaning_sql import CLEAN_CTE, TYPED_READINGS_OUT_SQL, TYPED_READINGS_SQL, _CONTENT
+from ..plans.cleaning_sql import CLEAN_CTE, TYPED_READINGS_SQL, TYPED_WITH_RAW_TIME_SQL, _CONTENT
 
-STREAM_INGEST_RESTART_SQL = TYPED_READINGS_OUT_SQL
+STREAM_INGEST_RESTART_SQL = TYPED_READINGS_SQL
 
 STREAM_DEDUP_SQL = f"""
-WITH typed AS ({TYPED_READINGS_SQL})
+WITH typed AS ({TYPED_WITH_RAW_TIME_SQL})
 SELECT {_CONTENT},
        min([epoch_us(ingested_at), file_id, line_no])[2] AS first_file_id,
        min([epoch_us(ingested_at), file_id, line_no])[3] AS first_line_no,
@@ -35,7 +35,7 @@ FROM w GROUP BY 1, 2
 """
 
 STREAM_LATE_QUARANTINE_SQL = f"""
-WITH typed AS ({TYPED_READINGS_SQL})
+WITH typed AS ({TYPED_WITH_RAW_TIME_SQL})
 SELECT file_id, line_no, station_id, formatted_date, ingested_at,
        (epoch_us(ingested_at) - epoch_us(formatted_date)) / 3600000000.0 AS delay_hours,
        CASE WHEN formatted_date IS NULL THEN 'invalid'
