@@ -33,12 +33,15 @@ def clean_text(text) -> Column:
 
 
 def to_double(text, name: str) -> Column:
-    """Measure text as DOUBLE; missing gives NULL, NaN gives NULL, junk raises."""
+    """Measure text as DOUBLE; missing gives NULL, NaN gives NULL, junk raises.
+
+    The cast result is referenced twice only (the junk check and the value),
+    keeping the generated code of a wide projection small.
+    """
     text = _as_col(text)
     value = text.try_cast("double")
-    checked = (
-        F.when(is_missing_text(text), F.lit(None).cast("double"))
-        .when(value.isNull(), F.raise_error(F.concat(F.lit(f"Measure {name} is not a number: '"), text, F.lit("'"))).cast("double"))
-        .otherwise(value)
+    junk = value.isNull() & text.isNotNull() & ~text.isin(MISSING_TOKENS)
+    message = F.concat(F.lit(f"Measure {name} is not a number: '"), text, F.lit("'"))
+    return F.when(junk, F.raise_error(message).cast("double")).otherwise(
+        F.nanvl(value, F.lit(None).cast("double"))
     )
-    return F.when(~F.isnan(checked), checked)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.predicates import all_present
 from ..functions.timeparse import parse_utc, time_form
 from ..operators.dedup import first_copies, null_safe_equal_on
-from ..session import utc_session
+from ..session import shared_dir, utc_session
 from ..sources import tables
 from ..sources.manifest import archive_member_check as _member_check
 from ..sources.manifest import latest_deliveries
@@ -105,15 +105,29 @@ def reading_quarantine(typed_with_raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise an intermediate that several branches of one plan read.
+
+    Without it each branch re-plans its own scan and deduplicating shuffle
+    (a filter pushed below the aggregate makes the exchanges differ, so they
+    are not reused). A reliable checkpoint in the shared folder is written
+    once, read by every branch, and also cuts the lineage, so a lost executor
+    never recomputes the raw scan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def load_typed(spark: SparkSession, tables_dir: str, keep_raw_time: bool = False) -> DataFrame:
     utc_session(spark)
-    raw = tables.load(spark, tables_dir, tables.READINGS)
+    raw = tables.load_readings(spark, tables_dir)
     files = tables.load(spark, tables_dir, tables.SOURCE_FILES)
     return typed_readings(raw, files, keep_raw_time=keep_raw_time)
 
 
-def load_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_observations(load_typed(spark, tables_dir))
+def load_clean(spark: SparkSession, tables_dir: str, materialise: bool = False) -> DataFrame:
+    clean = clean_observations(load_typed(spark, tables_dir))
+    return shared(clean) if materialise else clean
 
 
 def run_archive_member_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +143,7 @@ def run_typed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_parse_observation_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw line's time text with its written form and UTC instant."""
     utc_session(spark)
-    raw = tables.load(spark, tables_dir, tables.READINGS)
+    raw = tables.load_readings(spark, tables_dir)
     return raw.select(
         "file_id",
         "line_no",
@@ -151,13 +165,13 @@ def run_clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows removed by cleaning, with the reason."""
-    return reading_quarantine(load_typed(spark, tables_dir, keep_raw_time=True))
+    return reading_quarantine(shared(load_typed(spark, tables_dir, keep_raw_time=True)))
 
 
 def run_latest_delivery_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed lines of the latest delivery of every re-sent archive period."""
     utc_session(spark)
-    raw = tables.load(spark, tables_dir, tables.READINGS)
+    raw = tables.load_readings(spark, tables_dir)
     files = tables.load(spark, tables_dir, tables.SOURCE_FILES)
     latest = raw.join(latest_deliveries(files), "file_id", "left_semi")
     return typed_readings(latest, files).select(*TYPED_COLUMNS)

@@ -63,4 +63,4 @@ def run_station_neighbor_components(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def run_neighbor_buddy_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neighbor_buddy_check(load_clean(spark, tables_dir), tables.load(spark, tables_dir, tables.STATIONS))
+    return neighbor_buddy_check(load_clean(spark, tables_dir, materialise=True), tables.load(spark, tables_dir, tables.STATIONS))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.timeparse import utc_hour
 from ..operators.resample import mode_smallest
 from ..operators.timeslice import MICROS_PER_HOUR, sliced_window, slice_scan, with_halo
-from .cleaning import deduplicate_readings, load_clean, load_typed
+from .cleaning import deduplicate_readings, load_clean, load_typed, shared
 
 MINUTE_US = 60_000_000
 
@@ -178,16 +178,16 @@ def precip_spells(clean: DataFrame, max_gap_us: int = 3 * MICROS_PER_HOUR, slice
 
 
 def run_pressure_tendency_3h(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pressure_tendency(load_clean(spark, tables_dir))
+    return pressure_tendency(load_clean(spark, tables_dir, materialise=True))
 
 
 def run_hourly_grid_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_grid_asof(load_clean(spark, tables_dir))
+    return hourly_grid_asof(load_clean(spark, tables_dir, materialise=True))
 
 
 def run_temperature_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return temperature_gap_fill(deduplicate_readings(load_typed(spark, tables_dir)))
+    return temperature_gap_fill(shared(deduplicate_readings(load_typed(spark, tables_dir))))
 
 
 def run_precip_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return precip_spells(load_clean(spark, tables_dir))
+    return precip_spells(load_clean(spark, tables_dir, materialise=True))

@@ -334,7 +334,7 @@ def run_climate_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_daily_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_anomaly(load_clean(spark, tables_dir))
+    return daily_anomaly(load_clean(spark, tables_dir, materialise=True))
 
 
 def run_frost_heat_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,18 +360,18 @@ def run_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     utc_session(spark)
     return manifest_reconciliation(
-        tables.load(spark, tables_dir, tables.SOURCE_FILES), tables.load(spark, tables_dir, tables.READINGS)
+        tables.load(spark, tables_dir, tables.SOURCE_FILES), tables.load_readings(spark, tables_dir)
     )
 
 
 def run_column_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     utc_session(spark)
-    return column_missing_profile(tables.load(spark, tables_dir, tables.READINGS))
+    return column_missing_profile(tables.load_readings(spark, tables_dir))
 
 
 def run_time_form_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     utc_session(spark)
-    return time_form_profile(tables.load(spark, tables_dir, tables.READINGS))
+    return time_form_profile(tables.load_readings(spark, tables_dir))
 
 
 def run_top_conditions_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:

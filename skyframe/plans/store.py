@@ -170,7 +170,7 @@ def run_station_monthly_incremental(spark: SparkSession, tables_dir: str) -> Dat
     return incremental_refresh(
         spark,
         root,
-        tables.load(spark, tables_dir, tables.READINGS),
+        tables.load_readings(spark, tables_dir),
         tables.load(spark, tables_dir, tables.SOURCE_FILES),
         _seed(spark, tables_dir),
         INCREMENTAL_SINCE,

@@ -134,5 +134,5 @@ def run_approx_condition_heavy_hitters(spark: SparkSession, tables_dir: str) ->
 
 def run_sigma_clipped_monthly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_dir(spark)
-    return sigma_clipped_monthly_means(load_clean(spark, tables_dir))
+    return sigma_clipped_monthly_means(load_clean(spark, tables_dir, materialise=True))
 

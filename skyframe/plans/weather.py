@@ -30,7 +30,7 @@ from ..sources import tables
 from ..sources.manifest import archive_member_check, require_ingestable
 from ..sources.readings import CONTENT_COLUMNS, SOURCE_ORDER, typed_readings
 from ..sources.sinks import publish, write_csv
-from .cleaning import clean_observations, complete_readings, load_clean, load_typed
+from .cleaning import clean_observations, complete_readings, load_clean, load_typed, shared
 
 DAILY_COLUMNS = [
     "id",
@@ -377,7 +377,7 @@ def refresh(
 
 
 def _daily(spark, tables_dir):
-    return daily_weather(clean_with_position(load_typed(spark, tables_dir)))
+    return daily_weather(shared(clean_with_position(load_typed(spark, tables_dir))))
 
 
 def _monthly(spark, tables_dir):
@@ -413,15 +413,14 @@ def run_monthly_precip_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_weather_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = load_typed(spark, tables_dir)
-    clean_pos = clean_with_position(typed)
-    return validation_report(daily_weather(clean_pos), monthly_weather(clean_observations(typed)))
+    clean_pos = shared(clean_with_position(load_typed(spark, tables_dir)))
+    clean = clean_pos.select(*CONTENT_COLUMNS, F.col("src_file_id"), F.col("src_line_no"))
+    return validation_report(daily_weather(clean_pos), monthly_weather(clean))
 
 
 def run_station_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-station rule violations; stations without any get their tables published."""
-    typed = load_typed(spark, tables_dir)
-    clean_pos = clean_with_position(typed).checkpoint(eager=True)
+    clean_pos = shared(clean_with_position(load_typed(spark, tables_dir)))
     station_daily = daily_weather(clean_pos, by_station=True)
     station_monthly = station_monthly_weather(
         clean_pos.select(*CONTENT_COLUMNS, "src_file_id", "src_line_no")
@@ -457,7 +456,7 @@ def run_daily_weather_csv_export(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_weather_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     utc_session(spark)
-    raw = tables.load(spark, tables_dir, tables.READINGS)
+    raw = tables.load_readings(spark, tables_dir)
     files = tables.load(spark, tables_dir, tables.SOURCE_FILES)
     status, _, _ = refresh(
         spark,
