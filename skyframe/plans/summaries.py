@@ -94,12 +94,12 @@ def sigma_clipped_monthly_means(clean: DataFrame, k: float = 3.0, max_passes: in
             F.first("_m").alias("_m"),
             F.sqrt(F.sum(F.pow(F.col("v") - F.col("_m"), 2) * F.col("n")) / F.sum("n")).alias("_s"),
         )
-        judged = values.join(dev, keys, "left").withColumn(
+        marked = values.join(dev, keys, "left").withColumn(
             "_drop", F.col("kept") & (F.abs(F.col("v") - F.col("_m")) > F.lit(k) * F.col("_s"))
         )
-        removed_now = judged.where("_drop").limit(1).count()
+        removed_now = marked.where("_drop").limit(1).count()
         values = (
-            judged.select(*keys, "v", "n", (F.col("kept") & ~F.col("_drop")).alias("kept")).checkpoint(eager=True)
+            marked.select(*keys, "v", "n", (F.col("kept") & ~F.col("_drop")).alias("kept")).checkpoint(eager=True)
         )
         if removed_now == 0:
             break
