@@ -285,6 +285,28 @@ def reading_conflicts(clean: DataFrame) -> DataFrame:
     return grouped.where(F.col("variants") >= 2)
 
 
+# The 16 compass sectors of a wind rose, clockwise from north, 22.5 degrees each.
+COMPASS_SECTORS = ["N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE",
+                   "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW"]
+
+
+def monthly_wind_rose(clean: DataFrame) -> DataFrame:
+    """Readings and mean wind speed per station, UTC month and compass sector.
+
+    A bearing b (degrees, any whole turn) falls in sector
+    floor(((b mod 360) + 11.25) / 22.5) mod 16, so north covers [348.75, 11.25).
+    Readings without a bearing are left out.
+    """
+    bearing = F.pmod(F.col("wind_bearing_deg"), F.lit(360.0))
+    index = F.pmod(F.floor((bearing + F.lit(11.25)) / F.lit(22.5)), F.lit(16)).cast("int")
+    sector = F.element_at(F.array(*[F.lit(x) for x in COMPASS_SECTORS]), index + 1)
+    return (
+        clean.where(F.col("wind_bearing_deg").isNotNull())
+        .groupBy("station_id", utc_month("formatted_date").alias("month"), sector.alias("sector"))
+        .agg(F.count(F.lit(1)).alias("readings"), F.avg("wind_speed_kmh").alias("avg_wind_speed_kmh"))
+    )
+
+
 def station_local_daily(clean_with_raw: DataFrame) -> DataFrame:
     """Means per station and the local calendar date written in the raw time text."""
     local_day = F.to_date(F.substring("raw_formatted_date", 1, 10), "yyyy-MM-dd")
@@ -382,6 +404,10 @@ def run_reading_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reading_conflicts(load_clean(spark, tables_dir))
 
 
+def run_monthly_wind_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_wind_rose(load_clean(spark, tables_dir))
+
+
 def run_station_local_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = load_typed(spark, tables_dir, keep_raw_time=True)
     return station_local_daily(clean_observations(typed, carry=["raw_formatted_date"]))

@@ -217,3 +217,14 @@ SELECT c.station_id, CAST(substr(raw.raw_text, 1, 10) AS DATE) AS local_day, cou
 FROM clean c JOIN raw ON raw.file_id = c.src_file_id AND raw.line_no = c.src_line_no
 GROUP BY 1, 2
 """
+
+_SECTORS = "['N', 'NNE', 'NE', 'ENE', 'E', 'ESE', 'SE', 'SSE', 'S', 'SSW', 'SW', 'WSW', 'W', 'WNW', 'NW', 'NNW']"
+
+MONTHLY_WIND_ROSE_SQL = f"""
+WITH {CLEAN_CTE}
+SELECT station_id, date_trunc('month', formatted_date)::DATE AS month,
+       ({_SECTORS})[CAST(floor(((((wind_bearing_deg % 360) + 360) % 360) + 11.25) / 22.5) AS INTEGER) % 16 + 1]
+         AS sector,
+       count(*) AS readings, avg(wind_speed_kmh) AS avg_wind_speed_kmh
+FROM clean WHERE wind_bearing_deg IS NOT NULL GROUP BY 1, 2, 3
+"""
