@@ -67,11 +67,29 @@ DISTINCT_TABLE = "distinct_readings"
 ALERT_TABLE = "alerts"
 
 
+def _day_key() -> F.Column:
+    """(station, UTC day) bucket of a content; a missing time gets its own bucket."""
+    return F.coalesce(F.to_date("formatted_date"), F.lit("0001-01-01").cast("date"))
+
+
 def _new_contents(spark: SparkSession, batch_firsts: DataFrame, root: str, table: str) -> DataFrame:
+    """Batch contents not emitted before.
+
+    Equal contents share station and UTC day, so only emitted contents of the
+    (station, day) keys the batch touches take part in the anti join: the
+    batch's key set is small and broadcast by adaptive execution, so the
+    emitted history is filtered while it is scanned instead of being shuffled.
+    """
     seen = read_appended(spark, root, table)
     if seen is None:
         return batch_firsts
-    seen_keys = seen.select(*CONTENT_COLUMNS)
+    keys = batch_firsts.select("station_id", _day_key().alias("_k")).distinct()
+    seen_keys = (
+        seen.select(*CONTENT_COLUMNS)
+        .withColumn("_k", _day_key())
+        .join(keys, ["station_id", "_k"], "left_semi")
+        .drop("_k")
+    )
     return batch_firsts.join(seen_keys, null_safe_equal_on(batch_firsts, seen_keys, CONTENT_COLUMNS), "left_anti")
 
 
