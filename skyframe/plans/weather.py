@@ -325,7 +325,9 @@ def refresh(
 ):
     """Run the whole job: check archives, build, stage CSVs, validate, publish.
 
-    Returns ``(status, report, outliers)``. Both tables are published together
+    Returns ``(status, report, outliers)``, outliers being the daily (D1..D3)
+    and monthly (D4..D6) reports, or None when nothing was published. Both
+    tables are published together
     only when every hard rule passes; otherwise the earlier published versions
     stay visible, and ``QualityGateError`` is raised with the first failing
     rule's message (or, with ``fail_on_violation=False``, the status says
@@ -358,11 +360,7 @@ def refresh(
     outliers = None
     if published:
         publish(spark, target_root, {"daily_weather": daily, "monthly_weather": monthly})
-        outliers = daily_outliers(daily).unionByName(
-            monthly_outliers(monthly).withColumnRenamed("month", "formatted_date").withColumn(
-                "formatted_date", F.col("formatted_date").cast("timestamp")
-            )
-        )
+        outliers = {"daily": daily_outliers(daily), "monthly": monthly_outliers(monthly)}
     counts = {"daily_weather": daily.count(), "monthly_weather": monthly.count()}
     status = spark.createDataFrame(
         [(name, int(n), published) for name, n in counts.items()],
@@ -447,10 +445,10 @@ def run_reading_range_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_daily_weather_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """CSV lines of the daily table, also written as a new CSV-text version."""
-    lines = daily_csv_lines(_daily(spark, tables_dir)).checkpoint(eager=True)
-    out = job_path(spark, "exports", "daily_weather_csv", f"v={new_run_id()}")
-    lines.orderBy("line_no").select("line").write.mode("errorifexists").text(out)
+    """CSV lines of the daily table, also published as one CSV text folder that
+    replaces the previous export for every reader of the export root."""
+    lines = shared(daily_csv_lines(_daily(spark, tables_dir)))
+    publish(spark, job_path(spark, "exports"), {"daily_weather.csv": lines.orderBy("line_no").select("line")}, fmt="text")
     return lines
 
 

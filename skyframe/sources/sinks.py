@@ -51,18 +51,25 @@ def _commit_path(root: str) -> str:
     return f"{root.rstrip('/')}/{COMMIT_LOG}"
 
 
-def publish(spark: SparkSession, root: str, frames: Mapping[str, DataFrame], batch_key: str | None = None) -> dict:
+def publish(
+    spark: SparkSession,
+    root: str,
+    frames: Mapping[str, DataFrame],
+    batch_key: str | None = None,
+    fmt: str = "parquet",
+) -> dict:
     """Write every frame to a new version folder, then commit them together.
 
     Returns ``{table_name: rows}``. ``batch_key`` marks the commit so a replayed
-    batch can see it was already published (see ``committed_batch``).
+    batch can see it was already published (see ``committed_batch``). ``fmt``
+    is any Spark file format (``text`` takes a single string column).
     """
     version = new_run_id()
     rows = {}
     for name, df in frames.items():
         path = f"{root.rstrip('/')}/{name}/v={version}"
-        df.write.mode("errorifexists").parquet(path)
-        rows[name] = spark.read.parquet(path).count()
+        df.write.mode("errorifexists").format(fmt).save(path)
+        rows[name] = spark.read.format(fmt).load(path).count()
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     records = [(name, version, int(n), now, batch_key) for name, n in rows.items()]
     spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(_commit_path(root))
@@ -91,12 +98,12 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     return None if row is None else row["version"]
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame | None:
     """The latest committed version of a published table, or None."""
     version = latest_version(spark, root, name)
     if version is None:
         return None
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}/v={version}")
+    return spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}/v={version}")
 
 
 def committed_batch(spark: SparkSession, root: str, batch_key: str) -> bool:

@@ -129,8 +129,9 @@ def test_refresh_publishes_and_reruns_identically(spark, scratch):
     status, report, outliers = refresh(spark, raw, files, target, staging)
     assert {r["table_name"]: (r["rows"], r["published"]) for r in status.collect()} == {
         "daily_weather": (4, True), "monthly_weather": (4, True)}
-    assert sorted((r["rule"], r["id"]) for r in outliers.collect()) == [
-        ("D1", 4), ("D3", 4), ("D4", 3), ("D4", 4), ("D5", 3), ("D5", 4)]
+    assert sorted((r["rule"], r["id"]) for r in outliers["daily"].collect()) == [("D1", 4), ("D3", 4)]
+    assert sorted((r["rule"], r["id"]) for r in outliers["monthly"].collect()) == [
+        ("D4", 3), ("D4", 4), ("D5", 3), ("D5", 4)]
     first = sorted(map(tuple, read_published(spark, target, "daily_weather").collect()))
     refresh(spark, raw, files, target, staging)
     assert sorted(map(tuple, read_published(spark, target, "daily_weather").collect())) == first
@@ -153,3 +154,16 @@ def test_failed_gate_keeps_published_tables(spark, scratch):
     assert sorted(map(tuple, read_published(spark, target, "monthly_weather").collect())) == before
     status, _, _ = refresh(spark, raw.unionByName(bad), files, target, staging, fail_on_violation=False)
     assert {r["published"] for r in status.collect()} == {False}
+
+
+def test_csv_export_replaces_previous(spark):
+    from conftest import tables_dir
+    from skyframe.plans.weather import run_daily_weather_csv_export
+    from skyframe.session import job_path
+
+    first = run_daily_weather_csv_export(spark, tables_dir("sf0.001"))
+    run_daily_weather_csv_export(spark, tables_dir("sf0.001"))
+    text = read_published(spark, job_path(spark, "exports"), "daily_weather.csv", fmt="text")
+    lines = [r.value for r in text.collect()]
+    assert lines[0].startswith("id,formatted_date,precip type,")
+    assert len(lines) == first.count()
