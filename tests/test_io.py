@@ -167,3 +167,24 @@ def test_csv_export_replaces_previous(spark):
     lines = [r.value for r in text.collect()]
     assert lines[0].startswith("id,formatted_date,precip type,")
     assert len(lines) == first.count()
+
+
+def test_zipped_golden_csv_through_the_refresh(spark, scratch):
+    landing = os.path.join(scratch, "incoming", "wx-x", "2024-06-01")
+    os.makedirs(landing)
+    archive = os.path.join(landing, "part-1.zip")
+    with_bearing = [list(line) + ["0"] for line in GOLDEN_LINES]
+    _zip(archive, {"observations.csv": _csv_text(with_bearing, header=HEADER + ["Wind Bearing (degrees)"])})
+    listed = list_archives(spark, os.path.join(scratch, "incoming"))
+    require_archives(listed)
+    manifest = listed.select(
+        F.lit(1).cast("bigint").alias("file_id"), F.lit(7).cast("bigint").alias("station_id"), "archive_path",
+        "member_name", "compressed_bytes", F.lit(None).cast("bigint").alias("declared_rows"), "landed_at")
+    from skyframe.sources.archives import ingest_archives
+
+    raw = ingest_archives(spark, os.path.join(scratch, "incoming"), manifest)
+    target, staging = os.path.join(scratch, "pub"), os.path.join(scratch, "stage")
+    status, _, _ = refresh(spark, raw, manifest, target, staging)
+    assert {r["table_name"]: r["rows"] for r in status.collect()} == {"daily_weather": 4, "monthly_weather": 4}
+    monthly = [tuple(r)[2:5] for r in read_published(spark, target, "monthly_weather").orderBy("id").collect()]
+    assert monthly == [(8.0, 7.0, 0.5), (0.0, -2.0, 0.75), (46.0, 47.0, 0.125), (-31.0, -35.0, 1.0)]
