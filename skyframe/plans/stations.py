@@ -73,6 +73,7 @@ def windiest_station_days(clean: DataFrame, top: int = 10) -> DataFrame:
 
 
 def wind_class_distribution(clean: DataFrame) -> DataFrame:
+    """Clean readings per station, UTC month and wind class of the reading's own speed."""
     return clean.groupBy(
         "station_id", utc_month("formatted_date").alias("month"), wind_strength("wind_speed_kmh").alias("wind_strength")
     ).agg(F.count(F.lit(1)).alias("readings"))
@@ -109,6 +110,7 @@ def rolling_7day_temperature(clean: DataFrame) -> DataFrame:
 
 
 def day_over_day_change(clean: DataFrame) -> DataFrame:
+    """Each station-day's mean minus the mean of the station's previous reporting day."""
     daily = station_daily_temperature(clean)
     w = Window.partitionBy("station_id").orderBy("day")
     prev_day = F.lag("day").over(w)
@@ -147,6 +149,7 @@ def daily_anomaly(clean: DataFrame) -> DataFrame:
 
 
 def frost_heat_days(clean: DataFrame) -> DataFrame:
+    """Days, frost days (minimum below 0) and hot days (maximum above 30) per station-month."""
     per_day = clean.groupBy("station_id", utc_day("formatted_date").alias("day")).agg(
         F.min("temperature_c").alias("tmin"), F.max("temperature_c").alias("tmax")
     )
@@ -206,6 +209,7 @@ def station_period_check(clean: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def late_arrivals(typed: DataFrame, late_hours: float = 48.0) -> DataFrame:
+    """Rows, rows ingested over ``late_hours`` after observation, and the largest delay per station-month."""
     timed = typed.where(F.col("formatted_date").isNotNull())
     delay = hours_between("ingested_at", "formatted_date")
     return timed.groupBy("station_id", utc_month("formatted_date").alias("month")).agg(
@@ -255,6 +259,7 @@ def column_missing_profile(raw: DataFrame) -> DataFrame:
 
 
 def time_form_profile(raw: DataFrame) -> DataFrame:
+    """Rows per archive and written time form, to find archives whose times cannot be read."""
     return raw.groupBy("file_id", time_form("formatted_date").alias("form")).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -277,6 +282,7 @@ def top_conditions_per_month(clean: DataFrame, top: int = 3) -> DataFrame:
 
 
 def reading_conflicts(clean: DataFrame) -> DataFrame:
+    """Station instants held by two or more distinct readings, with their temperature range."""
     grouped = clean.groupBy("station_id", "formatted_date").agg(
         F.count(F.lit(1)).alias("variants"),
         F.min("temperature_c").alias("min_temperature_c"),

@@ -259,10 +259,12 @@ def publish_passing_stations(
 
 
 def daily_outliers(daily: DataFrame) -> DataFrame:
+    """Daily rows matching D1..D3, one row per row and rule, with the tested mean."""
     return find_outliers(daily, ["id", "formatted_date"], DAILY_OUTLIER_RULES)
 
 
 def monthly_outliers(monthly: DataFrame) -> DataFrame:
+    """Months matching D4..D6, one row per month and rule, with the tested mean."""
     return find_outliers(monthly, ["id", "month"], MONTHLY_OUTLIER_RULES)
 
 
@@ -272,6 +274,7 @@ def monthly_outliers(monthly: DataFrame) -> DataFrame:
 
 
 def reading_wind_class(typed: DataFrame) -> DataFrame:
+    """Wind class of every typed reading's own speed; a missing speed counts as calm."""
     return typed.select("file_id", "line_no", "wind_speed_kmh", wind_strength("wind_speed_kmh").alias("wind_strength"))
 
 
