@@ -78,3 +78,21 @@ def test_slice_width_does_not_change_results(spark, build):
     folder = tables_dir("sf0.01")
     clean, typed = load_clean(spark, folder), load_typed(spark, folder)
     assert _rows(build(clean, typed, 1)) == _rows(build(clean, typed, 24 * 7))
+
+
+def test_hot_group_of_copies_collapses(spark):
+    """One made-up line repeated as a third of all rows still collapses to one
+    reading with its copy count and earliest position."""
+    from rows import FILES_SCHEMA, GOLDEN_LINES, RAW_SCHEMA, manifest_rows, raw_rows
+    from skyframe.sources.readings import typed_readings
+
+    base = raw_rows(GOLDEN_LINES * 50)
+    hot_line = raw_rows(GOLDEN_LINES[:1], file_id=2, start_line=1)[0]
+    hot = [hot_line[:1] + (n,) + hot_line[2:] for n in range(1, len(base) // 2 + 1)]
+    raw = spark.createDataFrame(base + hot, RAW_SCHEMA).repartition(6)
+    files = spark.createDataFrame(manifest_rows([1, 2]), FILES_SCHEMA)
+    dedup = deduplicate_readings(typed_readings(raw, files))
+    first = [r for r in dedup.collect() if r.summary == "a" and r.temperature_c == -2.0 and r.precip_type == "snow"]
+    assert len(first) == 1
+    assert first[0].copies == 50 + len(hot)
+    assert (first[0].first_file_id, first[0].first_line_no) == (1, 1)
