@@ -30,7 +30,7 @@ from ..sources import tables
 from ..sources.manifest import archive_member_check, require_ingestable
 from ..sources.readings import CONTENT_COLUMNS, SOURCE_ORDER, typed_readings
 from ..sources.sinks import publish, write_csv
-from .cleaning import clean_observations, complete_readings, load_clean, load_typed, shared
+from .cleaning import complete_readings, load_clean, load_typed, shared
 
 DAILY_COLUMNS = [
     "id",
