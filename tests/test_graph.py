@@ -65,3 +65,18 @@ def test_buddy_check(spark):
     got = {r.station_id: (r.hourly_c, r.neighbor_mean, r.neighbors) for r in
            neighbor_buddy_check(clean, _stations(spark)).collect()}
     assert got == {2: (0.0, 12.5, 2), 3: (25.0, 0.0, 1)}
+
+
+def test_long_chain_is_one_component(spark):
+    from skyframe.operators.graph import connected_components
+
+    # A chain of 300 nodes in shuffled id order, a triangle, a lone node and a repeated edge.
+    order = [(i * 137) % 300 for i in range(300)]
+    edges = list(zip(order, order[1:])) + [(1000, 1001), (1001, 1002), (1002, 1000), (1000, 1001)]
+    nodes = [(i,) for i in range(300)] + [(1000,), (1001,), (1002,), (5000,)]
+    got = connected_components(
+        spark.createDataFrame(nodes, "node bigint"), spark.createDataFrame(edges, "a bigint, b bigint")
+    ).collect()
+    assert {r.node: r.component for r in got} == {
+        **{i: 0 for i in range(300)}, 1000: 1000, 1001: 1000, 1002: 1000, 5000: 5000,
+    }
