@@ -16,10 +16,10 @@ Jaccard similarity of their sets reaches a threshold. No link is missed:
    that: a document with fewer such parts than spare ones agrees with each
    partner on some other part as well, and leaves the crowded groups.
 4. Documents that share a part are compared exactly. Equal sets are one node from
-   the start. A group sharing a part is first compared with one of its members;
-   only what stays in different components is compared further, with a growing
-   choice of members until every pair in different components has been compared.
-   Large groups of near copies therefore cost about one comparison per document.
+   the start. Each document is first compared with one member of its groups, which
+   joins most near copies. Groups that still hold several components are compared
+   within themselves, in blocks of bounded size that return only the links that
+   join components; no pairs are emitted.
 
 Hashes of n-grams have 64 bits; see ``wordhash``.
 """
@@ -44,8 +44,8 @@ from .workspace import Workspace, small_side
 #: Documents that share a sketch part; from this number on, the part is crowded.
 CROWD = 16
 
-#: How much wider the choice of compared members becomes from one pass to the next.
-WIDEN = 16
+#: Documents per block when a group is compared within itself.
+BLOCK = 256
 
 
 def largest_difference(total: int, percent: int) -> int:
@@ -136,39 +136,62 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     )
 
 
+def _links_in_block(words: int, percent: int):
+    """Compare all documents of a block; emits links that join different components, as few as do."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, roots = block["doc_id"].to_pylist(), {}
+        sets = [shingle_set(text, words) for text in block["text"].to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        groups = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
+        flat, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(flat, kind="stable")
+        owners, edges = owners[order], np.searchsorted(flat[order], np.unique(flat))
+        holders = np.split(owners, edges[1:])  # documents of each n-gram
+        of = np.split(np.searchsorted(np.unique(flat), flat), np.cumsum(sizes)[:-1])  # n-grams of each document
+        found = []
+        for i in range(len(sets) - 1):
+            both = np.bincount(np.concatenate([holders[g] for g in of[i]]), minlength=len(sets))
+            near = (100 * both >= percent * (sizes + sizes[i] - both)) & (groups != groups[i])
+            for j in np.flatnonzero(near):
+                if groups[j] != groups[i]:
+                    groups[groups == groups[j]] = groups[i]
+                    found.append((ids[i], ids[j]))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return compare
+
+
 def _components(members: DataFrame, texts: DataFrame, words: int, percent: int, ws: Workspace) -> DataFrame:
     """(node, component) of the documents that have links; ``members`` holds (key, doc_id)."""
     first = members.groupBy("key").agg(F.min("doc_id").alias("b"))
     pairs = members.join(first, "key").where("doc_id <> b").groupBy(F.col("doc_id").alias("a")).agg(F.min("b").alias("b"))
-    links = ws.table(_linked(pairs, texts, words, percent), "links_0")
-    labels = ws.table(component_labels(links), "labels_0")
-    step, chosen, wider = 0, 0, WIDEN
-    while True:
-        # A hashed priority below chosen/size was compared before; one below wider/size is compared now.
-        placed = members.join(labels, members.doc_id == labels.node, "left").select(
-            "key", "doc_id", F.coalesce("component", "doc_id").alias("component"),
-            (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)).alias("priority"),
-        )
-        open_keys = placed.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size")
-        ).where("low <> high")
-        step += 1
-        placed = ws.table(placed.join(open_keys.select("key", "size"), "key"), f"open_{step}")
-        largest = placed.agg(F.max("size")).first()[0]
-        if largest is None or chosen >= largest:
-            return labels
-        pivots = placed.where((F.col("priority") * F.col("size") < wider) & (F.col("priority") * F.col("size") >= chosen))
-        pairs = (
-            placed.alias("x")
-            .join(pivots.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")))
-            .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
-            .distinct()
-        )
-        new = ws.table(_linked(pairs, texts, words, percent), f"links_{step}")
-        if not new.isEmpty():
-            links = links.unionByName(new)
-            labels = ws.table(component_labels(links), f"labels_{step}")
-        chosen, wider = wider, wider * WIDEN
+    links = ws.table(_linked(pairs, texts, words, percent), "first_links")
+    labels = ws.table(component_labels(links), "first_labels")
+    placed = members.join(labels, members.doc_id == labels.node, "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    # Many keys have the very same members; one of them is enough.
+    crowd = F.struct(F.count(F.lit(1)).alias("size"), F.min("doc_id"), F.max("doc_id"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")))
+    open_keys = (
+        placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), crowd.alias("crowd"))
+        .where("low <> high")
+        .groupBy("crowd").agg(F.min("key").alias("key"))
+        .select("key", F.ceil(F.col("crowd.size") / BLOCK).cast("int").alias("blocks"))
+    )
+    open_keys = ws.table(open_keys, "open_keys")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    blocks = (
+        placed.join(small_side(open_keys), "key")
+        .select("key", "doc_id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("key", "doc_id", "component", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"))
+    )
+    more = (
+        blocks.join(texts, "doc_id")
+        .groupBy("key", "row", "column")
+        .applyInArrow(_links_in_block(words, percent), "a long, b long")
+    )
+    return ws.table(component_labels(links.unionByName(ws.table(more, "more_links"))), "labels")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
