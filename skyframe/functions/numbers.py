@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "None", "#N/A"]
 
 
+# Characters that no decimal number holds.
+NOT_DECIMAL = r"[^0-9.eE+\-\s]"
+
+
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -40,7 +44,8 @@ def to_double(text, name: str) -> Column:
     """
     text = _as_col(text)
     value = text.try_cast("double")
-    junk = value.isNull() & text.isNotNull() & ~text.isin(MISSING_TOKENS)
+    # The cast alone also takes type suffixes, hexadecimal and names of special values.
+    junk = (value.isNull() | text.rlike(NOT_DECIMAL)) & text.isNotNull() & ~text.isin(MISSING_TOKENS)
     message = F.concat(F.lit(f"Measure {name} is not a number: '"), text, F.lit("'"))
     return F.when(junk, F.raise_error(message).cast("double")).otherwise(
         F.nanvl(value, F.lit(None).cast("double"))

@@ -21,7 +21,7 @@ from ..operators.dedup import first_copies, null_safe_equal_on
 from ..session import shared_dir, utc_session
 from ..sources import tables
 from ..sources.manifest import archive_member_check as _member_check
-from ..sources.manifest import latest_deliveries
+from ..sources.manifest import latest_deliveries, require_ingestable
 from ..sources.readings import (
     CONTENT_COLUMNS,
     REQUIRED_MEASURES,
@@ -132,7 +132,9 @@ def load_clean(spark: SparkSession, tables_dir: str, materialise: bool = False)
 
 def run_archive_member_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member status of every landed archive."""
-    return _member_check(tables.load(spark, tables_dir, tables.SOURCE_FILES))
+    checked = _member_check(tables.load(spark, tables_dir, tables.SOURCE_FILES))
+    require_ingestable(checked)
+    return checked
 
 
 def run_typed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def condition_heavy_hitters(clean: DataFrame, share: float = 0.045) -> DataFrame
     )
 
 
-def sigma_clipped_monthly_means(clean: DataFrame, k: float = 3.0, max_passes: int = 50) -> DataFrame:
+def sigma_clipped_monthly_means(clean: DataFrame, k: float = 3.0) -> DataFrame:
     """Mean and population std of temperature per station-month after repeated k-sigma clipping.
 
     Equal values are clipped together, so the passes run over one row per
@@ -86,7 +86,7 @@ def sigma_clipped_monthly_means(clean: DataFrame, k: float = 3.0, max_passes: in
         .checkpoint(eager=True)
     )
     keys = ["station_id", "month"]
-    for _ in range(max_passes):
+    while True:
         kept_only = values.where("kept")
         stats = kept_only.groupBy(*keys).agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("_m"))
         # Population std from deviations about the mean (two passes, for accuracy).
@@ -103,8 +103,6 @@ def sigma_clipped_monthly_means(clean: DataFrame, k: float = 3.0, max_passes: in
         )
         if removed_now == 0:
             break
-    else:
-        raise RuntimeError(f"sigma clipping did not converge in {max_passes} passes")
     final = values.groupBy(*keys).agg(
         F.sum(F.when(F.col("kept"), F.col("n")).otherwise(0)).alias("kept"),
         F.sum(F.when(~F.col("kept"), F.col("n")).otherwise(0)).alias("removed"),

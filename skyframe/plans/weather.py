@@ -23,7 +23,7 @@ from ..functions.timeparse import utc_day, utc_month
 from ..functions.wind import wind_strength
 from ..operators.dedup import first_copies
 from ..operators.ids import add_sequential_id
-from ..operators.quality import Rule, count_violations, enforce, find_outliers
+from ..operators.quality import QualityGateError, Rule, count_violations, enforce, find_outliers
 from ..operators.resample import fill_day_gaps, mode_smallest
 from ..session import job_path, new_run_id, shared_dir, utc_session
 from ..sources import tables
@@ -356,7 +356,7 @@ def refresh(
     published = True
     try:
         enforce(report, RULE_ORDER)
-    except ValueError:
+    except QualityGateError:
         if fail_on_violation:
             raise
         published = False

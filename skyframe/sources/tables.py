@@ -15,21 +15,6 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame, keys=("file_id", "line_no")) -> DataFrame:
-    """Hash-spread a scan that yields fewer splits than the cluster has cores.
-
-    A large input has far more splits than cores and is returned as it is, so
-    no extra shuffle is ever added at scale. A small input stored as one row
-    group would otherwise be typed and pre-aggregated by a single task. Hash
-    partitioning on the line key is deterministic on retry without the local
-    sort a round-robin repartition needs.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
-
-
 def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw readings table, spread over the cluster when its scan is narrow."""
-    return spread_small_scan(load(spark, tables_dir, READINGS))
+    """The raw readings table."""
+    return load(spark, tables_dir, READINGS)

@@ -169,8 +169,10 @@ SESSION_TABLE = "precip_sessions"
 
 
 def _distinct_clean(raw: DataFrame, source_files: DataFrame) -> DataFrame:
-    """Streaming distinct complete readings (state: one key per content)."""
-    return complete_readings(typed_readings(raw, source_files)).dropDuplicates(CONTENT_COLUMNS)
+    """Streaming distinct complete readings (state: one key per content); 0.0 and -0.0 are one value."""
+    typed = complete_readings(typed_readings(raw, source_files))
+    measures = {name: F.col(name) + F.lit(0.0) for name, kind in typed.dtypes if kind == "double"}
+    return typed.withColumns(measures).dropDuplicates(CONTENT_COLUMNS)
 
 
 def _append_updates(root: str, table: str):

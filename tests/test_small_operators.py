@@ -33,3 +33,15 @@ def test_wind_rose_sector_edges(spark):
                                         "wind_speed_kmh double")
     got = {r.sector: r.readings for r in monthly_wind_rose(clean).collect()}
     assert got == {"N": 7, "NNE": 1, "NNW": 1, "E": 1, "S": 1, "W": 1}
+
+
+def test_measure_text_must_be_decimal(spark):
+    import pytest
+
+    from skyframe.functions.numbers import to_double
+
+    good = spark.createDataFrame([("-3.25",), ("1013",), ("1e3",), ("NaN",), (None,), ("",)], "t string")
+    assert [r.v for r in good.select(to_double("t", "t").alias("v")).collect()] == [-3.25, 1013.0, 1000.0, None, None, None]
+    for text in ("12d", "0x1p3", "NAN", "Infinity"):
+        with pytest.raises(Exception, match="is not a number"):
+            spark.createDataFrame([(text,)], "t string").select(to_double("t", "t")).collect()
