@@ -12,7 +12,8 @@ the two-phase form:
 3. each bucket numbers its own rows with ``row_number`` partitioned by the
    bucket, and adds the offset.
 
-Only the per-bucket counts are ever ordered globally.
+Only the per-bucket counts are ever ordered globally. ``add_ranged_id`` needs no
+such prefix: it cuts the order itself into ranges of about equal size.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 
 def add_sequential_id(
     df: DataFrame,
@@ -58,3 +61,14 @@ def add_sequential_id(
         .withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("bigint"))
         .drop("_id_bucket", "_offset", "_rn")
     )
+
+
+def add_ranged_id(df: DataFrame, order: Sequence[str], id_col: str = "id", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``add_sequential_id``, with buckets of about equal size however the order's values are spread.
+
+    Range bounds come from a sample, so the ranged rows are written once and
+    counted and numbered from there.
+    """
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*partition_by, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    return add_sequential_id(ranged, order, F.col("_range"), id_col, partition_by).drop("_range")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.predicates import all_present
 from ..functions.timeparse import parse_utc, time_form
 from ..operators.dedup import first_copies, null_safe_equal_on
-from ..session import shared_dir, utc_session
+from ..session import job_path, shared_dir, utc_session
 from ..sources import tables
 from ..sources.manifest import archive_member_check as _member_check
 from ..sources.manifest import latest_deliveries, require_ingestable
@@ -29,6 +29,7 @@ from ..sources.readings import (
     TYPED_COLUMNS,
     typed_readings,
 )
+from ..sources.sinks import publish, read_published
 
 CLEAN_COLUMNS = CONTENT_COLUMNS + ["src_file_id", "src_line_no"]
 
@@ -130,6 +131,13 @@ def load_clean(spark: SparkSession, tables_dir: str, materialise: bool = False)
     return shared(clean) if materialise else clean
 
 
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as the new version of the published table ``name``, read back."""
+    spark = df.sparkSession
+    publish(spark, job_path(spark, "published"), {name: df})
+    return read_published(spark, job_path(spark, "published"), name)
+
+
 def run_archive_member_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member status of every landed archive."""
     checked = _member_check(tables.load(spark, tables_dir, tables.SOURCE_FILES))
@@ -166,14 +174,15 @@ def run_clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows removed by cleaning, with the reason."""
-    return reading_quarantine(shared(load_typed(spark, tables_dir, keep_raw_time=True)))
+    """Rows removed by cleaning, with the reason, also published as the quarantine table."""
+    removed = reading_quarantine(shared(load_typed(spark, tables_dir, keep_raw_time=True)))
+    return _published(removed, "reading_quarantine")
 
 
 def run_latest_delivery_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed lines of the latest delivery of every re-sent archive period."""
+    """Typed lines of the latest delivery of every archive period, published in place of the earlier typed table."""
     utc_session(spark)
     raw = tables.load_readings(spark, tables_dir)
     files = tables.load(spark, tables_dir, tables.SOURCE_FILES)
     latest = raw.join(latest_deliveries(files), "file_id", "left_semi")
-    return typed_readings(latest, files).select(*TYPED_COLUMNS)
+    return _published(typed_readings(latest, files).select(*TYPED_COLUMNS), "typed_readings")

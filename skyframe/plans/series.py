@@ -9,12 +9,12 @@ and joins the result back to the rows on (station, instant).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timeparse import utc_hour
 from ..operators.resample import mode_smallest
-from ..operators.timeslice import MICROS_PER_HOUR, sliced_window, slice_scan, with_halo
+from ..operators.timeslice import MICROS_PER_HOUR, seen_so_far, slice_scan, sliced_window, with_halo
 from .cleaning import deduplicate_readings, load_clean, load_typed, shared
 
 MINUTE_US = 60_000_000
@@ -29,16 +29,29 @@ def pressure_tendency(
     """Pressure change of each reading from the station's latest instant in [t-3h30, t-3h]."""
     rows = clean.where(F.col("pressure_millibars").isNotNull())
     instants = rows.groupBy("station_id", "formatted_date").agg(F.avg("pressure_millibars").alias("_p"))
-    sliced = with_halo(instants, "formatted_date", lookback_us=max_lag_us, slice_hours=slice_hours)
-    frame = sliced_window(["station_id"]).rangeBetween(-max_lag_us, -min_lag_us)
-    ref = sliced.select(
+    # Each instant also looks from its own time less the smallest lag.
+    looks = instants.select(
         "station_id",
-        "formatted_date",
-        "_home",
-        F.max("_us").over(frame).alias("_ref_us"),
-        F.max_by("_p", "_us").over(frame).alias("ref_pressure"),
-    ).where(F.col("_home"))
-    ref = ref.select("station_id", "formatted_date", F.timestamp_micros("_ref_us").alias("ref_time"), "ref_pressure")
+        F.timestamp_micros(F.unix_micros("formatted_date") - F.lit(min_lag_us)).alias("_at"),
+        F.lit(None).cast("double").alias("_p"),
+        F.col("formatted_date").alias("_for"),
+    )
+    seen = instants.select("station_id", F.col("formatted_date").alias("_at"), "_p", F.lit(None).cast("timestamp").alias("_for"))
+    reach_us = max_lag_us - min_lag_us
+    frame = seen_so_far(["station_id"])
+    seen_us = F.when(F.col("_for").isNull(), F.col("_us"))
+    ref = (
+        with_halo(seen.unionByName(looks), "_at", lookback_us=reach_us, slice_hours=slice_hours)
+        .select("station_id", "_for", "_us", "_home", F.max(seen_us).over(frame).alias("_ref_us"), F.max_by("_p", seen_us).over(frame).alias("_ref_p"))
+        .where(F.col("_home") & F.col("_for").isNotNull())
+    )
+    recent = F.col("_us") - F.col("_ref_us") <= reach_us
+    ref = ref.select(
+        "station_id",
+        F.col("_for").alias("formatted_date"),
+        F.when(recent, F.timestamp_micros("_ref_us")).alias("ref_time"),
+        F.when(recent, F.col("_ref_p")).alias("ref_pressure"),
+    )
     out = rows.join(ref, ["station_id", "formatted_date"], "inner")
     return out.select(
         "src_file_id",
@@ -63,21 +76,23 @@ def hourly_grid_asof(clean: DataFrame, max_age_us: int = 2 * MICROS_PER_HOUR, sl
     ).select("station_id", "formatted_date", F.lit(None).cast("double").alias("_t"), F.lit(True).alias("_is_grid"))
     obs = instants.withColumn("_is_grid", F.lit(False))
     both = with_halo(grid.unionByName(obs), "formatted_date", lookback_us=max_age_us, slice_hours=slice_hours)
-    frame = sliced_window(["station_id"]).rangeBetween(-(max_age_us - 1), 0)
+    frame = seen_so_far(["station_id"])
     obs_us = F.when(~F.col("_is_grid"), F.col("_us"))
     looked = both.select(
         "station_id",
         "formatted_date",
+        "_us",
         "_home",
         "_is_grid",
         F.max(obs_us).over(frame).alias("_src_us"),
         F.max_by(F.when(~F.col("_is_grid"), F.col("_t")), obs_us).over(frame).alias("temperature_c"),
     ).where(F.col("_home") & F.col("_is_grid"))
+    recent = F.col("_us") - F.col("_src_us") < max_age_us
     return looked.select(
         "station_id",
         F.col("formatted_date").alias("hour"),
-        F.timestamp_micros("_src_us").alias("source_time"),
-        "temperature_c",
+        F.when(recent, F.timestamp_micros("_src_us")).alias("source_time"),
+        F.when(recent, F.col("temperature_c")).alias("temperature_c"),
     )
 
 
@@ -98,11 +113,11 @@ def temperature_gap_fill(dedup: DataFrame, reach_us: int = 3 * MICROS_PER_HOUR,
     )
     both = with_halo(known.unionByName(targets), "formatted_date", lookback_us=reach_us, lookahead_us=reach_us,
                      slice_hours=slice_hours)
-    w = sliced_window(["station_id"])
     known_us = F.when(~F.col("_is_target"), F.col("_us"))
     known_v = F.when(~F.col("_is_target"), F.col("_v"))
-    before = w.rangeBetween(-reach_us, -1)
-    after = w.rangeBetween(1, reach_us)
+    # Both frames only grow: the later side is scanned from the end of the slice.
+    before = sliced_window(["station_id"]).rangeBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("station_id", "_slice").orderBy(F.desc("_us")).rangeBetween(Window.unboundedPreceding, -1)
     looked = both.select(
         "station_id",
         "formatted_date",
@@ -115,11 +130,9 @@ def temperature_gap_fill(dedup: DataFrame, reach_us: int = 3 * MICROS_PER_HOUR,
         F.min_by(known_v, known_us).over(after).alias("_n_v"),
     ).where(F.col("_home") & F.col("_is_target"))
     frac = (F.col("_us") - F.col("_p_us")) / (F.col("_n_us") - F.col("_p_us"))
-    filled = looked.select(
-        "station_id",
-        "formatted_date",
-        (F.col("_p_v") + (F.col("_n_v") - F.col("_p_v")) * frac).alias("filled_temperature_c"),
-    )
+    near = (F.col("_us") - F.col("_p_us") <= reach_us) & (F.col("_n_us") - F.col("_us") <= reach_us)
+    value = F.col("_p_v") + (F.col("_n_v") - F.col("_p_v")) * frac
+    filled = looked.select("station_id", "formatted_date", F.when(near, value).alias("filled_temperature_c"))
     rows = timed.where(F.col("temperature_c").isNull()).select("first_file_id", "first_line_no", "station_id", "formatted_date")
     return rows.join(filled, ["station_id", "formatted_date"], "inner").select(
         "first_file_id", "first_line_no", "station_id", "formatted_date", "filled_temperature_c"

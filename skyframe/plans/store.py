@@ -12,7 +12,6 @@ from the recorded watermark without losing or repeating keys.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,20 +113,16 @@ def incremental_refresh(
     """Recompute only the station-months touched by lines ingested after the watermark.
 
     The first run takes lines with ingested_at >= ``since`` (UTC text such as
-    '2024-07-01 00:00:00'); later runs take lines
-    after the recorded watermark. Touched station-months are recomputed from all
+    '2024-07-01 00:00:00'); later runs take lines from the recorded watermark on.
+    Lines at the watermark itself are taken again, because another archive may
+    have landed with the same ingest time; replacing a key twice changes nothing. Touched station-months are recomputed from all
     their lines (old and new), restricting the deduplicating shuffle to those
     station-months only.
     """
     utc_session(spark)
     typed = typed_readings(raw, source_files)
-    mark = recorded_watermark(spark, root)
-    if mark is not None:
-        new = typed.where(F.col("ingested_at") > F.to_timestamp(F.lit(mark)))
-    else:
-        new = typed.where(F.col("ingested_at") >= F.to_timestamp(F.lit(since)))
-    new = new.where(F.col("formatted_date").isNotNull())
-    touched = new.select("station_id", utc_month("formatted_date").alias("month")).distinct()
+    new = typed.where(F.col("ingested_at") >= F.to_timestamp(F.lit(recorded_watermark(spark, root) or since)))
+    touched = new.where(F.col("formatted_date").isNotNull()).select("station_id", utc_month("formatted_date").alias("month")).distinct()
     affected = typed.withColumn("month", utc_month("formatted_date")).join(touched, KEYS, "left_semi").drop("month")
     fresh = fresh_aggregates(clean_observations(affected))
     progress = new.agg(F.max("ingested_at").alias("max_ingested_at")).checkpoint(eager=True)
@@ -143,7 +138,7 @@ def incremental_refresh(
 
 def store_root(spark: SparkSession, tables_dir: str, job: str) -> str:
     """Where a job keeps its copy of the store for one landed table set."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
     return job_path(spark, "stores", job, tag)
 
 

@@ -15,6 +15,8 @@ UTC calendar month that has readings.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,16 +24,18 @@ from ..functions.predicates import above, any_missing, below, outside
 from ..functions.timeparse import utc_day, utc_month
 from ..functions.wind import wind_strength
 from ..operators.dedup import first_copies
-from ..operators.ids import add_sequential_id
+from ..operators.ids import add_ranged_id, add_sequential_id
 from ..operators.quality import QualityGateError, Rule, count_violations, enforce, find_outliers
 from ..operators.resample import fill_day_gaps, mode_smallest
 from ..session import job_path, new_run_id, shared_dir, utc_session
 from ..sources import tables
 from ..sources.manifest import archive_member_check, require_ingestable
 from ..sources.readings import CONTENT_COLUMNS, SOURCE_ORDER, typed_readings
-from ..sources.sinks import publish, write_csv
+from ..sources.sinks import create_view, publish, write_csv
 from .cleaning import complete_readings, load_clean, load_typed, shared
 
+logger = logging.getLogger(__name__)
+
 DAILY_COLUMNS = [
     "id",
     "formatted_date",
@@ -104,12 +108,7 @@ def daily_weather(clean_pos: DataFrame, by_station: bool = False) -> DataFrame:
         cond = complete["formatted_date"] == right["day_start"]
     joined = complete.join(right, cond, "inner")
     classified = joined.withColumn("wind_strength", wind_strength("avg_wind_speed_kmh"))
-    numbered = add_sequential_id(
-        classified,
-        order=["src_ingested_at", "src_file_id", "src_line_no"],
-        bucket=F.to_date("src_ingested_at"),
-        partition_by=station,
-    )
+    numbered = add_ranged_id(classified, ["src_ingested_at", "src_file_id", "src_line_no"], partition_by=station)
     return numbered.select(
         *station,
         "id",
@@ -330,7 +329,7 @@ def refresh(
 
     Returns ``(status, report, outliers)``, outliers being the daily (D1..D3)
     and monthly (D4..D6) reports, or None when nothing was published. Both
-    tables are published together
+    tables and both reports are published together, and can be queried by name,
     only when every hard rule passes; otherwise the earlier published versions
     stay visible, and ``QualityGateError`` is raised with the first failing
     rule's message (or, with ``fail_on_violation=False``, the status says
@@ -362,8 +361,14 @@ def refresh(
         published = False
     outliers = None
     if published:
-        publish(spark, target_root, {"daily_weather": daily, "monthly_weather": monthly})
         outliers = {"daily": daily_outliers(daily), "monthly": monthly_outliers(monthly)}
+        reports = {f"{kind}_outliers": found for kind, found in outliers.items()}
+        rows = publish(spark, target_root, {"daily_weather": daily, "monthly_weather": monthly} | reports)
+        for name in reports:
+            if rows[name]:
+                logger.warning("%d rows in %s", rows[name], name)
+        for name in rows:
+            create_view(spark, target_root, name)
     counts = {"daily_weather": daily.count(), "monthly_weather": monthly.count()}
     status = spark.createDataFrame(
         [(name, int(n), published) for name, n in counts.items()],
@@ -398,7 +403,10 @@ def run_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_monthly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _monthly(spark, tables_dir)
+    """The monthly table, also published as CSV with a header, in id order."""
+    monthly = shared(_monthly(spark, tables_dir))
+    publish(spark, job_path(spark, "exports"), {"monthly_weather.csv": monthly.orderBy("id")}, fmt="csv", options={"header": True})
+    return monthly
 
 
 def run_station_monthly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..session import new_run_id
 
 COMMIT_LOG = "_commits"
-COMMIT_SCHEMA = "table_name string, version string, rows bigint, committed_at timestamp, batch_key string"
+COMMIT_SCHEMA = "table_name string, version string, rows bigint, committed_at timestamp, batch_key string, sequence bigint"
 
 
 def write_csv(df: DataFrame, path: str, order_by: str | None = None, mode: str = "errorifexists") -> str:
@@ -57,21 +57,25 @@ def publish(
     frames: Mapping[str, DataFrame],
     batch_key: str | None = None,
     fmt: str = "parquet",
+    options: Mapping[str, object] | None = None,
 ) -> dict:
     """Write every frame to a new version folder, then commit them together.
 
     Returns ``{table_name: rows}``. ``batch_key`` marks the commit so a replayed
     batch can see it was already published (see ``committed_batch``). ``fmt``
-    is any Spark file format (``text`` takes a single string column).
+    is any Spark file format (``text`` takes a single string column), with its
+    ``options``. Commits carry a rising number, so clocks do not decide which is latest.
     """
     version = new_run_id()
     rows = {}
     for name, df in frames.items():
         path = f"{root.rstrip('/')}/{name}/v={version}"
-        df.write.mode("errorifexists").format(fmt).save(path)
-        rows[name] = spark.read.format(fmt).load(path).count()
+        df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(path)
+        rows[name] = spark.read.format(fmt).options(**(options or {})).schema(df.schema).load(path).count()
+    earlier = _commits(spark, root)
+    last = None if earlier is None else earlier.agg(F.max("sequence")).first()[0]
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    records = [(name, version, int(n), now, batch_key) for name, n in rows.items()]
+    records = [(name, version, int(n), now, batch_key, (last or 0) + 1) for name, n in rows.items()]
     spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(_commit_path(root))
     return rows
 
@@ -91,7 +95,7 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
         return None
     row = (
         commits.where(F.col("table_name") == F.lit(name))
-        .orderBy(F.col("committed_at").desc(), F.col("version").desc())
+        .orderBy(F.col("sequence").desc_nulls_last(), F.col("committed_at").desc(), F.col("version").desc())
         .select("version")
         .first()
     )
@@ -106,6 +110,12 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
     return spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}/v={version}")
 
 
+def create_view(spark: SparkSession, root: str, name: str) -> None:
+    """Catalog view ``name`` on the latest committed version of the table."""
+    path = f"{root.rstrip('/')}/{name}/v={latest_version(spark, root, name)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+
+
 def committed_batch(spark: SparkSession, root: str, batch_key: str) -> bool:
     """True when a publish with this batch key already committed."""
     commits = _commits(spark, root)

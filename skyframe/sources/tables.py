@@ -10,9 +10,14 @@ SOURCE_FILES = "source_files"
 STATION_MONTH_STORE = "station_month_store"
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Where table ``name`` lies: a Parquet file, or a folder of them."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -168,9 +168,14 @@ SLIDING_TABLE = "sliding_24h"
 SESSION_TABLE = "precip_sessions"
 
 
-def _distinct_clean(raw: DataFrame, source_files: DataFrame) -> DataFrame:
-    """Streaming distinct complete readings (state: one key per content); 0.0 and -0.0 are one value."""
+def _distinct_clean(raw: DataFrame, source_files: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Streaming distinct complete readings; 0.0 and -0.0 are one value.
+
+    State: one key per content, with a ``watermark`` only of those not behind it.
+    """
     typed = complete_readings(typed_readings(raw, source_files))
+    if watermark:
+        typed = typed.withWatermark("formatted_date", watermark)
     measures = {name: F.col(name) + F.lit(0.0) for name, kind in typed.dtypes if kind == "double"}
     return typed.withColumns(measures).dropDuplicates(CONTENT_COLUMNS)
 
@@ -249,13 +254,13 @@ def start_precip_sessions(raw: DataFrame, source_files: DataFrame, root: str, ch
 def start_watermark_daily_means(
     raw: DataFrame, source_files: DataFrame, out: str, checkpoint: str, watermark: str = "2 days", trigger=None
 ):
-    """Per-station UTC-day means with an event-time watermark.
+    """Per-station UTC-day means of distinct readings with an event-time watermark.
 
     Rows whose day is older than the watermark (latest event time seen minus
     two days) are dropped as too late; a day is written once, when the
     watermark passes its end, to an append-only Parquet table.
     """
-    rows = complete_readings(typed_readings(raw, source_files)).withWatermark("formatted_date", watermark)
+    rows = _distinct_clean(raw, source_files, watermark)
     agg = rows.groupBy("station_id", F.window("formatted_date", "1 day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg("temperature_c").alias("avg_temperature_c"),

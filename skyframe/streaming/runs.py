@@ -1,10 +1,10 @@
 """Streaming jobs over a folder of landed tables.
 
-The readings table file is the stream source (a landing folder may hold any
-number of such files; they are taken in arrival order). Each job keeps its
-checkpoint and output in a stable folder per table set, so running it again
-resumes from its checkpoint: with no new input it adds nothing, and the
-returned table stays the same.
+The readings table is the stream source: one Parquet file, or a folder of any
+number of them, taken in arrival order. Each job keeps its checkpoint and
+output in a stable folder per table, so running it again resumes from its
+checkpoint: with no new input it adds nothing, and the returned table stays the
+same. After the table was replaced, the job starts anew.
 """
 
 from __future__ import annotations
@@ -15,17 +15,14 @@ from ..session import utc_session
 from ..sources import tables
 from ..sources.sinks import read_appended, read_published
 from . import jobs
-from .source import readings_stream, stream_root
-
-READINGS_FILE = f"{tables.READINGS}.parquet"
+from .source import stream_root, table_stream, with_known_archive
 
 
 def _inputs(spark: SparkSession, tables_dir: str, job: str):
     utc_session(spark)
-    root = stream_root(spark, tables_dir, job)
-    raw = readings_stream(spark, tables_dir, glob=READINGS_FILE)
+    path = tables.table_path(tables_dir, tables.READINGS)
     files = tables.load(spark, tables_dir, tables.SOURCE_FILES)
-    return root, raw, files
+    return stream_root(spark, path, job), with_known_archive(table_stream(spark, path), files), files
 
 
 def run_stream_ingest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
