@@ -82,8 +82,19 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
 
 
 def test_global_window_pattern_detects_month_numbering(spark):
-    from skyframe.plans.weather import run_monthly_weather
+    from skyframe.plans.cleaning import load_clean
+    from skyframe.plans.weather import monthly_weather
 
-    df = run_monthly_weather(spark, tables_dir("sf0.001"))
+    df = monthly_weather(load_clean(spark, tables_dir("sf0.001")))
     df.write.format("noop").mode("overwrite").save()
     assert global_windows(df._jdf.queryExecution().executedPlan().toString()) == 1
+
+
+def test_published_tables_are_built_without_python_or_global_windows(spark):
+    """The jobs that publish these return a stored table, so the plans behind them are checked here."""
+    from skyframe.plans.cleaning import load_typed, reading_quarantine
+
+    typed = load_typed(spark, tables_dir("sf0.001"), keep_raw_time=True)
+    for df in (typed, reading_quarantine(typed)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not PYTHON_NODES.search(plan) and global_windows(plan) == 0, plan
