@@ -11,10 +11,10 @@ Jaccard similarity of their sets reaches a threshold. No link is missed:
    sketch of a band has more than k parts, so linked documents agree on
    at least one whole part. A document takes part in its own size band and, when a
    linked document could be small enough, in the band below.
-3. A part says nothing when it is empty, or when very many documents share it
-   because it holds only n-grams of a common passage. The spare parts make up for
-   that: a document with fewer such parts than spare ones agrees with each
-   partner on some other part as well, and leaves the crowded groups.
+3. A part says little when very many documents share it because it holds only
+   n-grams of a common passage. Linked documents agree on more parts than either
+   can spare, so each leaves out as many parts as it can spare, the most common
+   ones first. The rarest part they share is never among those.
 4. Documents that share a part are compared exactly. Equal sets are one node from
    the start. Each document is first compared with one member of its groups, which
    joins most near copies. Groups that still hold several components are compared
@@ -32,7 +32,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import component_labels
@@ -41,9 +41,6 @@ from .arrow import in_slices, longs
 from .wordhash import mix, shingle_set
 from .workspace import Workspace, small_side
 
-#: Documents that share a sketch part; from this number on, the part is crowded.
-CROWD = 16
-
 #: Documents per block when a group is compared within itself.
 BLOCK = 256
 
@@ -136,27 +133,46 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     )
 
 
+def _in_common(lists: list[np.ndarray]):
+    """A function that counts, for the list at a position, the elements it has in common with every list."""
+    place = np.unique(np.concatenate(lists), return_inverse=True)[1]
+    cuts = np.cumsum([len(x) for x in lists])[:-1]
+    owners = np.repeat(np.arange(len(lists)), [len(x) for x in lists])[np.argsort(place, kind="stable")]
+    holders = np.split(owners, np.cumsum(np.bincount(place))[:-1])
+    places = np.split(place, cuts)
+    return lambda i: np.bincount(np.concatenate([owners[:0], *(holders[p] for p in places[i])]), minlength=len(lists))
+
+
 def _links_in_block(words: int, percent: int):
-    """Compare all documents of a block; emits links that join different components, as few as do."""
+    """Compare the documents of a block; emits links that join different components, as few as do.
+
+    Pairs that also meet under a smaller key are compared there, and pairs from one
+    part of a group in the block that holds that part alone.
+    """
 
     def compare(block: pa.Table) -> pa.Table:
-        ids, roots = block["doc_id"].to_pylist(), {}
-        sets = [shingle_set(text, words) for text in block["text"].to_pylist()]
-        sizes = np.array([len(s) for s in sets])
+        ids, key, found = block["doc_id"].to_pylist(), block["key"][0].as_py(), []
         groups = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
-        flat, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-        order = np.argsort(flat, kind="stable")
-        owners, edges = owners[order], np.searchsorted(flat[order], np.unique(flat))
-        holders = np.split(owners, edges[1:])  # documents of each n-gram
-        of = np.split(np.searchsorted(np.unique(flat), flat), np.cumsum(sizes)[:-1])  # n-grams of each document
-        found = []
-        for i in range(len(sets) - 1):
-            both = np.bincount(np.concatenate([holders[g] for g in of[i]]), minlength=len(sets))
-            near = (100 * both >= percent * (sizes + sizes[i] - both)) & (groups != groups[i])
-            for j in np.flatnonzero(near):
-                if groups[j] != groups[i]:
-                    groups[groups == groups[j]] = groups[i]
-                    found.append((ids[i], ids[j]))
+        meetings = [np.array(keys, dtype=np.int64) for keys in block["meets"].to_pylist()]
+        met = _in_common([keys[keys < key] for keys in meetings])
+        own = block["own"].to_numpy()
+        alone = block["row"][0] == block["column"][0]
+        due = np.array([(met(i) == 0) & (groups != groups[i]) & (alone | (own != own[i])) for i in range(len(ids))])
+        rows = np.flatnonzero(due.any(axis=1))
+        if len(rows):
+            due, groups = due[np.ix_(rows, rows)], groups[rows]
+            sets = [shingle_set(text, words) for text in block["text"].take(rows).to_pylist()]
+            sizes, common = np.array([len(s) for s in sets]), _in_common(sets)
+            for i in range(len(rows)):
+                open_pairs = due[i] & (groups != groups[i])
+                open_pairs[:i] = False
+                if not open_pairs.any():
+                    continue
+                both = common(i)
+                for j in np.flatnonzero(open_pairs & (both > 0) & (100 * both >= percent * (sizes + sizes[i] - both))):
+                    if groups[j] != groups[i]:
+                        groups[groups == groups[j]] = groups[i]
+                        found.append((ids[rows[i]], ids[rows[j]]))
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return compare
@@ -180,14 +196,16 @@ def _components(members: DataFrame, texts: DataFrame, words: int, percent: int,
         .select("key", F.ceil(F.col("crowd.size") / BLOCK).cast("int").alias("blocks"))
     )
     open_keys = ws.table(open_keys, "open_keys")
+    still_open = ws.table(placed.join(small_side(open_keys), "key"), "still_open")
+    meets = still_open.groupBy("doc_id").agg(F.collect_set("key").alias("meets"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     blocks = (
-        placed.join(small_side(open_keys), "key")
+        still_open
         .select("key", "doc_id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("key", "doc_id", "component", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"))
+        .withColumns({"row": F.least("own", "other"), "column": F.greatest("own", "other")})
     )
     more = (
-        blocks.join(texts, "doc_id")
+        blocks.join(texts.join(meets, "doc_id"), "doc_id")
         .groupBy("key", "row", "column")
         .applyInArrow(_links_in_block(words, percent), "a long, b long")
     )
@@ -222,14 +240,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             "shared",
         )
         sharing = ws.table(keys.join(small_side(shared), "key").select("key", "doc_id", "spare", "size"), "sharing")
-        crowded = F.col("size") > CROWD
-        places = sharing.groupBy("doc_id").agg(
-            F.count(F.lit(1)).alias("shared"), F.count(F.when(crowded, 1)).alias("crowded"), F.min("spare").alias("spare")
+        of_doc = Window.partitionBy("doc_id")
+        ranked = sharing.select(
+            "key", "doc_id", F.row_number().over(of_doc.orderBy("size", "key")).alias("rank"),
+            (F.count(F.lit(1)).over(of_doc) - F.greatest(F.min("spare").over(of_doc), F.lit(0))).alias("needed"),
         )
-        # With so few shared parts a document has no partner at all, or none in the crowded groups alone.
-        places = ws.table(places.where("shared > spare").select("doc_id", (F.col("crowded") > F.col("spare")).alias("stays")), "places")
-        members = sharing.join(small_side(places), "doc_id").where(~crowded | F.col("stays"))
-        members = ws.table(members.select("key", "doc_id"), "members")
+        members = ws.table(ranked.where("rank <= needed").select("key", "doc_id"), "members")
         candidates = ws.table(members.select("doc_id").distinct(), "candidates")
         texts = ws.table(
             docs.select(F.col("doc_id").cast("long"), "text").join(small_side(candidates), "doc_id", "left_semi"), "texts"
