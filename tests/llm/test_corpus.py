@@ -12,6 +12,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from skyframe.llm import jaccard_join
 from skyframe.llm.chat import INSTRUCTIONS, format_conversations, read_back
 from skyframe.llm.decontamination import contamination_report, without_contaminated, without_spans
 from skyframe.llm.fingerprints import document_fingerprints, fingerprints, likeness
@@ -38,8 +39,9 @@ def made_up_words(rng, n):
 ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "one"), (4, "one"), (None, "one two three"), (5, "é" * 5000)]
 
 
-@pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
-def test_near_duplicate_groups_equal_brute_force(spark, words, percent):
+@pytest.mark.parametrize("words,percent,block", [(3, 90, 256), (5, 80, 256), (5, 80, 3)])
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, words, percent, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
     rng = random.Random(3)
     rows = list(ODD)
     for family in range(6):
