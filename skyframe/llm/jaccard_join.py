@@ -178,8 +178,12 @@ def _links_in_block(words: int, percent: int):
     return compare
 
 
-def _components(members: DataFrame, texts: DataFrame, words: int, percent: int, ws: Workspace) -> DataFrame:
-    """(node, component) of the documents that have links; ``members`` holds (key, doc_id)."""
+def linked_components(members: DataFrame, texts: DataFrame, words: int, percent: int, ws: Workspace) -> DataFrame:
+    """(node, component) of linked texts, but for each component's smallest node.
+
+    ``members`` holds (key, doc_id): texts that share a key are compared, all with all where
+    need be. ``texts`` holds (doc_id, text).
+    """
     first = members.groupBy("key").agg(F.min("doc_id").alias("b"))
     pairs = members.join(first, "key").where("doc_id <> b").groupBy(F.col("doc_id").alias("a")).agg(F.min("b").alias("b"))
     links = ws.table(_linked(pairs, texts, words, percent), "first_links")
@@ -250,7 +254,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         texts = ws.table(
             docs.select(F.col("doc_id").cast("long"), "text").join(small_side(candidates), "doc_id", "left_semi"), "texts"
         )
-        labels = _components(members, texts, words, percent, ws)
+        labels = linked_components(members, texts, words, percent, ws)
         grouped = nodes.join(labels, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
         return ws.result(
             profiles.select("doc_id", "n_shingles", "digest")

@@ -238,6 +238,21 @@ def test_repeated_passages(spark):
     assert all(r.removed == (r.doc_id != r.keeper) for r in got)
 
 
+def test_repeated_lines_link_beyond_the_first_of_a_band(spark):
+    rng = random.Random(5)
+    common, rows, families = made_up_words(rng, 20), [], []
+    for family in range(8):  # lines of all families share a passage, and so bands; only those of one family are alike
+        base = common + made_up_words(rng, 20)
+        families.append({len(rows) + k for k in range(3)})
+        for k in range(3):
+            rows.append((len(rows), "\n".join([" ".join(made_up_words(rng, 30)), " ".join(base + [f"end{k}"])])))
+    found = repeated_passages(docs(spark, rows)).where("kind = 'line'").collect()
+    groups = collections.defaultdict(set)
+    for r in found:
+        groups[r.passage_id].add(r.doc_id)
+    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, families))
+
+
 def test_fingerprints(spark):
     rng = random.Random(1)
     texts = [" ".join(made_up_words(rng, 400)) for _ in range(20)]
