@@ -238,6 +238,20 @@ def test_repeated_passages(spark):
     assert all(r.removed == (r.doc_id != r.keeper) for r in got)
 
 
+def covered_words(found, doc_id):
+    return {w for r in found if r.doc_id == doc_id and r.removed for w in range(r.first_word, r.first_word + r.n_words)}
+
+
+def test_every_occurrence_of_a_passage_is_marked(spark):
+    rng = random.Random(7)
+    shared, other = made_up_words(rng, 60), lambda: made_up_words(rng, 40)
+    rows = [(1, " ".join(other() + shared + other())), (2, " ".join(other() + shared + other() + shared + other()))]
+    found = repeated_passages(docs(spark, rows)).collect()
+    marked = covered_words(found, 2)
+    assert marked & set(range(40, 100)) and {w + 100 for w in marked if w < 140} == {w for w in marked if w >= 140}
+    assert not covered_words(found, 1)
+
+
 def test_repeated_lines_link_beyond_the_first_of_a_band(spark):
     rng = random.Random(5)
     common, rows, families = made_up_words(rng, 20), [], []
