@@ -252,6 +252,20 @@ def test_every_occurrence_of_a_passage_is_marked(spark):
     assert not covered_words(found, 1)
 
 
+def test_passages_reach_to_the_borders_of_repeated_text(spark):
+    rng = random.Random(8)
+    shared, other = made_up_words(rng, 90), lambda: made_up_words(rng, rng.randint(30, 60))
+    texts = {1: other() + shared[20:70] + other()}  # documents 2 and 3 share more with each other than with the first
+    texts |= {i: other() + shared + other() for i in (2, 3)} | {4: shared[20:70] + other(), 5: other() + shared[:70]}
+    found = repeated_passages(docs(spark, [(i, " ".join(t)) for i, t in texts.items()])).collect()
+    for i, part in ((1, []), (2, shared[20:70]), (3, shared), (4, shared[20:70]), (5, shared[:70])):
+        start = texts[i].index(part[0]) if part else 0
+        assert covered_words(found, i) == set(range(start, start + len(part))), i
+    whole = repeated_passages(docs(spark, [(i, " ".join(texts[i])) for i in (2, 3)])).collect()
+    assert [(r.n_words, r.first_word) for r in sorted(whole)] == [(90, texts[i].index(shared[0])) for i in (2, 3)]
+    assert len({r.passage_id for r in whole}) == 1
+
+
 def test_repeated_lines_link_beyond_the_first_of_a_band(spark):
     rng = random.Random(5)
     common, rows, families = made_up_words(rng, 20), [], []
