@@ -266,6 +266,13 @@ def test_passages_reach_to_the_borders_of_repeated_text(spark):
     assert len({r.passage_id for r in whole}) == 1
 
 
+def test_very_long_lines_are_compared_whole(spark):
+    n = (1 << 20) + 1000
+    line = " ".join(map(str, range(n)))
+    found = repeated_passages(docs(spark, [(1, line), (2, "x\n" + line)])).where("kind = 'line'").collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words) for r in found) == [(1, 0, n), (2, 1, n)]
+
+
 def test_repeated_lines_link_beyond_the_first_of_a_band(spark):
     rng = random.Random(5)
     common, rows, families = made_up_words(rng, 20), [], []
