@@ -1,10 +1,10 @@
 """Finding secrets in documents: known forms, and random strings by their token efficiency.
 
 A byte-pair vocabulary spends few tokens on words and many on random characters.
-Long runs of letters, digits and key signs that mix letters with digits and get fewer
-characters per token than text does are reported as ``random``, unless they are
+Long runs of letters, digits and key signs that mix letters with digits, or small letters with
+capitals, and get fewer characters per token than text does are reported as ``random``, unless they are
 known digests (hexadecimal of a digest's length), identifiers of the usual
-dashed form, or lie in a span that a known form has found.
+dashed form or in one letter case (capitalised words too), or lie in a span that a known form has found.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 
 DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 DIGEST_SIZES = {32, 40, 56, 64, 96, 128}
-IDENTIFIER = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[A-Za-z]+([_/-][A-Za-z]+)*[_/-]?[0-9]*")
+IDENTIFIER = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|([A-Z]?[a-z]+([_/-][A-Z]?[a-z]+)*|[A-Z]+([_/-][A-Z]+)*)[_/-]?[0-9]*")
 
 #: How the vocabulary's texts were split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -70,7 +70,7 @@ def random_spans(text: str, taken: list[tuple[int, str, int]], encoding: tiktoke
     found = []
     for run in RUN.finditer(text):
         value, start, end = run[0], run.start(), run.end()
-        if not (any(c.isdigit() for c in value) and any(c.isalpha() for c in value)):
+        if value.upper() == value.lower() or not any(c.isdigit() for c in value) and value in (value.upper(), value.lower()):
             continue
         if DIGEST.fullmatch(value) and len(value) in DIGEST_SIZES or IDENTIFIER.fullmatch(value):
             continue

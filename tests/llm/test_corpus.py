@@ -120,6 +120,14 @@ def test_secrets(spark):
     assert got[1].spans == "" and got[1].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_random_strings_without_the_usual_mix(spark):
+    # Made-up credentials: one ends in its only digits, one has none.
+    tokens = ["qZxVbKwLpTjRmXcW42", "qZxVbKwLpTjRmXcWgHnD"]
+    names = ["getElementsByClassName", "AbstractSingletonProxyFactory2", "src/main/java/resources", "MAXIMUM_CONNECTIONS_10", "Einstschkeitieein"]
+    got = secret_spans(docs(spark, [(1, " ".join(tokens + names))])).collect()
+    assert got[0].spans == "random:0:18,random:19:39"
+
+
 def test_personal_data(spark):
     # Made-up persons and numbers.
     rows = [(100 + i, f"mail me at user{i}@mail.example.com or call phone: +1 (555) 010-{1000 + i} now") for i in range(30)]
