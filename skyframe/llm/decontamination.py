@@ -56,9 +56,15 @@ def _chunks(text: Column, length: int) -> Column:
     return F.regexp_extract_all(spaced, F.lit(f"([^ ]++(?: [^ ]++){{{length - 1}}})"))
 
 
+def row_key() -> Column:
+    """What a document is known by: its doc_id, or its text when it has none. Never null."""
+    no_id = F.col("doc_id").isNull()
+    return F.struct(F.col("doc_id").alias("id"), F.when(no_id, F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).alias("digest"))
+
+
 def benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int, ws: Workspace) -> DataFrame:
-    """(doc_id, start, length, item_id): each occurrence of an item's window, in word positions from 0."""
-    docs = docs.select("doc_id", "text")
+    """(doc_id, start, length, item_id): each occurrence of an item's window, in word positions from 0; doc_id is a ``row_key``."""
+    docs = docs.select(row_key().alias("doc_id"), "text")
     items = ws.table(
         benchmark.select(F.col("item_id").cast("string"), words_of(F.col("text")).alias("words"))
         .where("size(words) > 0")
@@ -119,7 +125,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10
     contaminated (n_hit > 0). A null or wordless text has no words and no hits;
     a null or wordless item has no windows; an item without an item_id makes hits
     but is not named. Repeated items count once; rows that repeat a doc_id are
-    reported together. Without items every document is clean.
+    reported together, rows without a doc_id each for themselves. Without items every document is clean.
     """
     with Workspace(docs.sparkSession) as ws:
         spans = ws.table(benchmark_spans(docs, benchmark, window, ws), "spans")
@@ -130,10 +136,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10
             .groupBy("doc_id").agg(F.sum(F.greatest("fresh", F.lit(0))).alias("n_hit"))
         )
         named = spans.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
-        found = ws.result(hit.join(named, "doc_id"))
+        found = ws.result(hit.join(named, "doc_id").withColumnRenamed("doc_id", "_row"))
     ids = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return docs.select("doc_id", word_count(F.col("text")).alias("n_words")).join(found, "doc_id", "left").select(
+    return docs.select("doc_id", row_key().alias("_row"), word_count(F.col("text")).alias("n_words")).join(found, "_row", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
         F.sha2(F.array_join(ids, ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
@@ -142,19 +148,19 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents in which no window of any item occurs, with all their columns."""
     with Workspace(docs.sparkSession) as ws:
-        hit = ws.result(benchmark_spans(docs, benchmark, window, ws).select("doc_id").distinct())
-    return docs.join(small_side(hit), "doc_id", "left_anti").select(docs.columns)
+        hit = ws.result(benchmark_spans(docs, benchmark, window, ws).select(F.col("doc_id").alias("_row")).distinct())
+    return docs.withColumn("_row", row_key()).join(small_side(hit), "_row", "left_anti").select(docs.columns)
 
 
 def without_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """All documents, with the words of occurring windows cut out of ``text`` (and what follows each word up to the next)."""
     with Workspace(docs.sparkSession) as ws:
         covered = F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))))
-        hit = ws.result(benchmark_spans(docs, benchmark, window, ws).groupBy("doc_id").agg(covered.alias("_covered")))
+        hit = ws.result(benchmark_spans(docs, benchmark, window, ws).groupBy(F.col("doc_id").alias("_row")).agg(covered.alias("_covered")))
     lead = F.regexp_extract("text", f"^([{BREAKS}]*)", 1)
     pieces = F.regexp_extract_all("text", F.lit(f"([^{BREAKS}]+[{BREAKS}]*)"))
     kept = F.filter(pieces, lambda piece, i: ~F.array_contains("_covered", i))
-    return docs.join(small_side(hit), "doc_id", "left").select(
+    return docs.withColumn("_row", row_key()).join(small_side(hit), "_row", "left").select(
         *[F.when(F.col("_covered").isNull(), F.col("text")).otherwise(F.concat(lead, F.array_join(kept, ""))).alias("text")
           if c == "text" else F.col(c) for c in docs.columns]
     )

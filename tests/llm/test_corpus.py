@@ -246,6 +246,15 @@ def test_repeated_passages(spark):
     assert all(r.removed == (r.doc_id != r.keeper) for r in got)
 
 
+def test_contamination_without_doc_id(spark):
+    benchmark = spark.createDataFrame([(1, "the cat sat on the mat")], "item_id long, text string")
+    rows = docs(spark, [(None, "so the cat sat on the mat"), (None, "another text"), (None, None), (7, "the cat sat on the mat")])
+    got = contamination_report(rows, benchmark).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in got) == [(0, 0, 0), (0, 2, 0), (0, 7, 6), (7, 6, 6)]
+    assert {r.text for r in without_contaminated(rows, benchmark).collect()} == {"another text", None}
+    assert {r.text for r in without_spans(rows, benchmark).collect()} == {"so ", "another text", None, ""}
+
+
 def covered_words(found, doc_id):
     return {w for r in found if r.doc_id == doc_id and r.removed for w in range(r.first_word, r.first_word + r.n_words)}
 
