@@ -27,10 +27,10 @@ class Workspace:
         self.spark = spark
         self.path = job_path(spark, "llm", new_run_id())
 
-    def table(self, df: DataFrame, name: str) -> DataFrame:
+    def table(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` once and read it back; gone when the workspace closes."""
         path = f"{self.path}/work/{name}"
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def result(self, df: DataFrame, name: str = "result") -> DataFrame:
