@@ -31,7 +31,7 @@ from ..session import job_path, new_run_id, shared_dir, utc_session
 from ..sources import tables
 from ..sources.manifest import archive_member_check, require_ingestable
 from ..sources.readings import CONTENT_COLUMNS, SOURCE_ORDER, typed_readings
-from ..sources.sinks import create_view, publish, write_csv
+from ..sources.sinks import latest_version, point_table, publish, write_csv
 from .cleaning import complete_readings, load_clean, load_typed, shared
 
 logger = logging.getLogger(__name__)
@@ -368,7 +368,7 @@ def refresh(
             if rows[name]:
                 logger.warning("%d rows in %s", rows[name], name)
         for name in rows:
-            create_view(spark, target_root, name)
+            point_table(spark, name, f"{target_root.rstrip('/')}/{name}/v={latest_version(spark, target_root, name)}")
     counts = {"daily_weather": daily.count(), "monthly_weather": monthly.count()}
     status = spark.createDataFrame(
         [(name, int(n), published) for name, n in counts.items()],

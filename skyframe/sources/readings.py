@@ -11,7 +11,9 @@ semi join against the manifest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import clean_text, to_double
@@ -39,8 +41,8 @@ CONTENT_COLUMNS = ["station_id", "formatted_date"] + TEXT_COLUMNS + MEASURE_COLU
 SOURCE_ORDER = ["ingested_at", "file_id", "line_no"]
 
 
-def type_columns(raw: DataFrame, keep_raw_time: bool = False) -> DataFrame:
-    """Typed projection of raw lines, without the manifest filter."""
+def type_columns(raw: DataFrame, keep_raw_time: bool = False, carry: Sequence[Column | str] = ()) -> DataFrame:
+    """Typed projection of raw lines, without the manifest filter; ``carry`` columns go along unchanged."""
     cols = [
         F.col("file_id").cast("bigint").alias("file_id"),
         F.col("line_no").cast("bigint").alias("line_no"),
@@ -52,7 +54,7 @@ def type_columns(raw: DataFrame, keep_raw_time: bool = False) -> DataFrame:
     cols += [to_double(F.col(c), c).alias(c) for c in MEASURE_COLUMNS]
     if keep_raw_time:
         cols.append(F.col("formatted_date").alias("raw_formatted_date"))
-    return raw.select(*cols)
+    return raw.select(*cols, *carry)
 
 
 def typed_readings(

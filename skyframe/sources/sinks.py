@@ -22,12 +22,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import new_run_id
 
 COMMIT_LOG = "_commits"
 COMMIT_SCHEMA = "table_name string, version string, rows bigint, committed_at timestamp, batch_key string, sequence bigint"
 
+# How CSV text is written and read back: spaces around texts are kept.
+CSV_FORM = {
+    "header": True,
+    "escape": '"',
+    "timestampFormat": "yyyy-MM-dd HH:mm:ssxxx",
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def write_csv(df: DataFrame, path: str, order_by: str | None = None, mode: str = "errorifexists") -> str:
     """CSV folder with a header; NULL as an empty field; UTC offsets on times.
@@ -36,17 +47,15 @@ def write_csv(df: DataFrame, path: str, order_by: str | None = None, mode: str =
     part files in name order yields the rows in order.
     """
     out = df.orderBy(order_by) if order_by else df
-    (
-        out.write.mode(mode)
-        .option("header", True)
-        .option("escape", '"')
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ssxxx")
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-    )
+    out.write.mode(mode).options(**CSV_FORM).csv(path)
     return path
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A folder that ``write_csv`` made, read back under its schema; a field that does not fit its type fails."""
+    return spark.read.schema(schema).options(**CSV_FORM, multiLine=True, mode="FAILFAST").csv(path)
+
+
 def _commit_path(root: str) -> str:
     return f"{root.rstrip('/')}/{COMMIT_LOG}"
 
@@ -110,10 +119,25 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
     return spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}/v={version}")
 
 
-def create_view(spark: SparkSession, root: str, name: str) -> None:
-    """Catalog view ``name`` on the latest committed version of the table."""
-    path = f"{root.rstrip('/')}/{name}/v={latest_version(spark, root, name)}"
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+def point_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let the catalog table ``name`` hold the Parquet files at ``path``, in place of what it held before.
+
+    Where the columns stay the same, readers see either the earlier or the new rows at any moment.
+    """
+    fresh = spark.read.parquet(path)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == fresh.schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.refreshTable(name)
+
+
+def replace_table(df: DataFrame, name: str, root: str) -> None:
+    """Replace the rows of the catalog table ``name`` by ``df``, stored in a new folder below ``root``."""
+    path = f"{root.rstrip('/')}/{name}/{new_run_id()}"
+    df.write.parquet(path)
+    point_table(df.sparkSession, name, path)
 
 
 def committed_batch(spark: SparkSession, root: str, batch_key: str) -> bool:

@@ -18,6 +18,9 @@ MODULES = [
     ("skyframe.plans.stations", "skyframe.plans.stations_sql"),
     ("skyframe.plans.series", "skyframe.plans.series_sql"),
     ("skyframe.plans.neighbors", "skyframe.plans.neighbors_sql"),
+    ("skyframe.plans.imports", "skyframe.plans.imports_sql"),
+    ("skyframe.plans.deliveries", "skyframe.plans.deliveries_sql"),
+    ("skyframe.plans.sensors", "skyframe.plans.sensors_sql"),
     ("skyframe.plans.store", "skyframe.plans.store_sql"),
     ("skyframe.streaming.runs", "skyframe.streaming.jobs_sql"),
 ]
