@@ -50,9 +50,10 @@ def _runs(words: Column, length: Column) -> Column:
 def _chunks(text: Column, length: int) -> Column:
     """The text cut into chunks of ``length`` words from its start; a shorter rest is left out.
 
-    Lower-casing all letters, not only A-Z, is cheaper and can only add matches, which are checked later.
+    Lower-casing all letters, not only A-Z, is cheaper and can only add matches, which are checked later. It comes after
+    the breaks are gone: how a Greek capital sigma is lowered depends on what follows the word.
     """
-    spaced = F.regexp_replace(F.lower(text), f"[{BREAKS}]+", " ")
+    spaced = F.lower(F.regexp_replace(text, f"[{BREAKS}]+", " "))
     return F.regexp_extract_all(spaced, F.lit(f"([^ ]++(?: [^ ]++){{{length - 1}}})"))
 
 

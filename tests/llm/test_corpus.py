@@ -316,3 +316,11 @@ def test_fingerprints(spark):
     got = document_fingerprints(docs(spark, ODD)).collect()
     assert len(got) == len(ODD) and len({r.fingerprint for r in got if r.doc_id in (1, 2)}) == 1
     assert document_fingerprints(docs(spark, [])).count() == 0
+
+
+def test_contamination_in_greek_capitals(spark):
+    """A capital sigma has two small forms, chosen by what follows it; made-up words that end in one."""
+    words = [w + "ΣΑΣ" for w in "ΑΒΓΔΕΖΗΘΙΚΛ"]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    rows = docs(spark, [(n, sep.join(["x", *words, "y"])) for n, sep in enumerate([" ", ".", "'", ": ", "^"])])
+    assert [(r.n_words, r.n_hit) for r in contamination_report(rows, benchmark).collect()] == [(13, 11)] * 5
