@@ -9,8 +9,8 @@ Jaccard similarity of their sets reaches a threshold. No link is missed:
    positions that are set, which is all that comparing parts needs.
 2. At a given threshold, sets in one size band differ in at most k elements. The
    sketch of a band has more than k parts, so linked documents agree on
-   at least one whole part. A document takes part in its own size band and, when a
-   linked document could be small enough, in the band below.
+   at least one whole part. A document takes part in its own size band and in every
+   band below in which a linked document could be.
 3. A part says little when very many documents share it because it holds only
    n-grams of a common passage. Linked documents agree on more parts than either
    can spare, so each leaves out as many parts as it can spare, the most common
@@ -19,7 +19,9 @@ Jaccard similarity of their sets reaches a threshold. No link is missed:
    the start. Each document is first compared with one member of its groups, which
    joins most near copies. Groups that still hold several components are compared
    within themselves, in blocks of bounded size that return only the links that
-   join components; no pairs are emitted.
+   join components; no pairs are emitted. The parts two documents share are counted
+   first: linked ones share more than either can spare, most others fewer. Only texts
+   of documents that still have a possible partner are read.
 
 Hashes of n-grams have 64 bits; see ``wordhash``.
 """
@@ -89,11 +91,11 @@ def document_keys(elements: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     lower, parts = size_bands(percent)
     band = bisect_right(lower, n) - 1
     differing = largest_difference(n + n * 100 // percent, percent)
-    keys, spare = sketch_keys(elements, band, parts[band], differing)
-    if band and -(-n * percent // 100) < lower[band]:
-        below, spare_below = sketch_keys(elements, band - 1, parts[band - 1], largest_difference(n + lower[band] - 1, percent))
-        keys, spare = np.concatenate([keys, below]), min(spare, spare_below)
-    return keys, spare
+    found = [sketch_keys(elements, band, parts[band], differing)]
+    while band and -(-n * percent // 100) < lower[band]:
+        band -= 1
+        found.append(sketch_keys(elements, band, parts[band], largest_difference(n + lower[band + 1] - 1, percent)))
+    return np.concatenate([keys for keys, _ in found]), min(spare for _, spare in found)
 
 
 def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -143,50 +145,72 @@ def _in_common(lists: list[np.ndarray]):
     return lambda i: np.bincount(np.concatenate([owners[:0], *(holders[p] for p in places[i])]), minlength=len(lists))
 
 
-def _links_in_block(words: int, percent: int):
-    """Compare the documents of a block; emits links that join different components, as few as do.
+def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The lists of a column as arrays."""
+    lists = column.combine_chunks()
+    return np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
+
+
+def _due(block: pa.Table) -> np.ndarray:
+    """For each two documents of a block, whether they are to be compared here.
 
     Pairs that also meet under a smaller key are compared there, and pairs from one
-    part of a group in the block that holds that part alone.
+    part of a group in the block that holds that part alone. Pairs of one component need no
+    comparison, and pairs that share too few sketch parts cannot be linked.
     """
+    key, alone = block["key"][0].as_py(), block["row"][0] == block["column"][0]
+    groups, own, needed = (block[name].to_numpy() for name in ("component", "own", "needed"))
+    met = _in_common([keys[keys < key] for keys in _lists(block["meets"])])
+    agreeing = _in_common(_lists(block["parts"]))
+    return np.array([
+        (groups != groups[i]) & (alone | (own != own[i])) & (met(i) == 0) & (agreeing(i) >= np.maximum(needed, needed[i]))
+        if (groups != groups[i]).any() else np.zeros(len(groups), dtype=bool)
+        for i in range(len(groups))
+    ])
+
+
+def _with_possible_partner(block: pa.Table) -> pa.Table:
+    """The documents of a block that are to be compared with at least one other."""
+    return block.select(["key", "row", "column", "doc_id", "component", "own"]).filter(pa.array(_due(block).any(axis=1)))
+
+
+def _links_in_block(words: int, percent: int):
+    """Compare the documents of a block; emits links that join different components, as few as do."""
 
     def compare(block: pa.Table) -> pa.Table:
-        ids, key, found = block["doc_id"].to_pylist(), block["key"][0].as_py(), []
-        groups = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
-        meetings = [np.array(keys, dtype=np.int64) for keys in block["meets"].to_pylist()]
-        met = _in_common([keys[keys < key] for keys in meetings])
-        own = block["own"].to_numpy()
-        alone = block["row"][0] == block["column"][0]
-        due = np.array([(met(i) == 0) & (groups != groups[i]) & (alone | (own != own[i])) for i in range(len(ids))])
-        rows = np.flatnonzero(due.any(axis=1))
-        if len(rows):
-            due, groups = due[np.ix_(rows, rows)], groups[rows]
-            sets = [shingle_set(text, words) for text in block["text"].take(rows).to_pylist()]
-            sizes, common = np.array([len(s) for s in sets]), _in_common(sets)
-            for i in range(len(rows)):
-                open_pairs = due[i] & (groups != groups[i])
-                open_pairs[:i] = False
-                if not open_pairs.any():
-                    continue
-                both = common(i)
-                for j in np.flatnonzero(open_pairs & (both > 0) & (100 * both >= percent * (sizes + sizes[i] - both))):
-                    if groups[j] != groups[i]:
-                        groups[groups == groups[j]] = groups[i]
-                        found.append((ids[rows[i]], ids[rows[j]]))
+        due, found = _due(block), []
+        ids, groups = block["doc_id"].to_pylist(), np.unique(block["component"].to_numpy(), return_inverse=True)[1]
+        sets = [shingle_set(text, words) for text in block["text"].to_pylist()]
+        sizes, common = np.array([len(s) for s in sets]), _in_common(sets)
+        for i in range(len(ids)):
+            open_pairs = due[i] & (groups != groups[i])
+            open_pairs[:i] = False
+            if not open_pairs.any():
+                continue
+            both = common(i)
+            for j in np.flatnonzero(open_pairs & (both > 0) & (100 * both >= percent * (sizes + sizes[i] - both))):
+                if groups[j] != groups[i]:
+                    groups[groups == groups[j]] = groups[i]
+                    found.append((ids[i], ids[j]))
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return compare
 
 
-def linked_components(members: DataFrame, texts: DataFrame, words: int, percent: int, ws: Workspace) -> DataFrame:
+def linked_components(
+    members: DataFrame, texts: DataFrame, words: int, percent: int, ws: Workspace,
+    sketches: DataFrame | None = None, known: DataFrame | None = None,
+) -> DataFrame:
     """(node, component) of linked texts, but for each component's smallest node.
 
     ``members`` holds (key, doc_id): texts that share a key are compared, all with all where
-    need be. ``texts`` holds (doc_id, text).
+    need be. ``texts`` holds (doc_id, text). ``sketches`` may hold (doc_id, parts, needed): linked texts
+    share at least ``needed`` parts. ``known`` may hold links (a, b) that need no comparison.
     """
     first = members.groupBy("key").agg(F.min("doc_id").alias("b"))
     pairs = members.join(first, "key").where("doc_id <> b").groupBy(F.col("doc_id").alias("a")).agg(F.min("b").alias("b"))
-    links = ws.table(_linked(pairs, texts, words, percent), "first_links")
+    links = _linked(pairs, texts, words, percent)
+    links = ws.table(links if known is None else links.unionByName(known), "first_links")
     labels = ws.table(component_labels(links), "first_labels")
     placed = members.join(labels, members.doc_id == labels.node, "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
@@ -201,15 +225,23 @@ def linked_components(members: DataFrame, texts: DataFrame, words: int, percent:
     )
     open_keys = ws.table(open_keys, "open_keys")
     still_open = ws.table(placed.join(small_side(open_keys), "key"), "still_open")
-    meets = still_open.groupBy("doc_id").agg(F.collect_set("key").alias("meets"))
+    about = still_open.groupBy("doc_id").agg(F.collect_set("key").alias("meets"))
+    if sketches is None:
+        about = about.withColumns({"parts": F.col("meets"), "needed": F.lit(1)})
+    else:
+        about = about.join(sketches, "doc_id")
+    about = ws.table(about, "about")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     blocks = (
         still_open
         .select("key", "doc_id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .withColumns({"row": F.least("own", "other"), "column": F.greatest("own", "other")})
+        .select("key", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "doc_id", "component", "own")
+    )
+    possible = (
+        blocks.join(about, "doc_id").groupBy("key", "row", "column").applyInArrow(_with_possible_partner, blocks.schema)
     )
     more = (
-        blocks.join(texts.join(meets, "doc_id"), "doc_id")
+        ws.table(possible, "possible").join(about, "doc_id").join(texts, "doc_id")
         .groupBy("key", "row", "column")
         .applyInArrow(_links_in_block(words, percent), "a long, b long")
     )
@@ -226,7 +258,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     Returns one row per input row: doc_id, n_shingles (size of the set) and
     component_id (smallest doc_id reachable over links, its own included). Rows
-    that repeat a doc_id stay, and share its links. A null doc_id takes part in
+    that repeat a doc_id stay, and share the links of all its texts. A null doc_id takes part in
     no group and gets a null component. An empty table gives an empty table.
     """
     with Workspace(docs.sparkSession) as ws:
@@ -235,10 +267,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             profiles.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node")),
             "nodes",
         )
-        copies = profiles.join(small_side(nodes), "digest").where("doc_id <> node").select("doc_id").distinct()
-        keys = profiles.where("doc_id is not null").join(small_side(ws.table(copies, "copies")), "doc_id", "left_anti").select(
-            "doc_id", "spare", F.explode("keys").alias("key")
+        placed = ws.table(
+            profiles.where("doc_id is not null").select("doc_id", "digest").join(small_side(nodes), "digest").where("doc_id <> node"),
+            "placed",
         )
+        # Only a doc_id with several texts has a text of its own and a copy, or copies of different texts.
+        of_id = placed.select("doc_id", "node").unionByName(nodes.select(F.col("node").alias("doc_id"), "node"))
+        several = of_id.groupBy("doc_id").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
+        known = of_id.join(several, "doc_id").where("node <> low").select(F.col("node").alias("a"), F.col("low").alias("b"))
+        copies = placed.select("doc_id", "digest").distinct()
+        own_texts = profiles.where("doc_id is not null").join(small_side(ws.table(copies, "copies")), ["doc_id", "digest"], "left_anti")
+        keys = own_texts.select("doc_id", "spare", F.explode("keys").alias("key"))
         shared = ws.table(
             keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1"),
             "shared",
@@ -254,7 +293,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         texts = ws.table(
             docs.select(F.col("doc_id").cast("long"), "text").join(small_side(candidates), "doc_id", "left_semi"), "texts"
         )
-        labels = linked_components(members, texts, words, percent, ws)
+        sketches = sharing.groupBy("doc_id").agg(
+            F.collect_set(F.hash("key")).alias("parts"), (F.greatest(F.min("spare"), F.lit(0)) + 1).cast("int").alias("needed")
+        )
+        labels = linked_components(members, texts, words, percent, ws, sketches, known)
         grouped = nodes.join(labels, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
         return ws.result(
             profiles.select("doc_id", "n_shingles", "digest")

@@ -2,7 +2,8 @@
 
 Steps that several later steps read are written as Parquet below the folder the
 cluster names in ``spark.checkpoint.dir``: every executor can read them and a
-lost executor costs no recomputation. A workspace removes the tables it wrote
+lost executor costs no recomputation. Once a table is written, the shuffle files
+behind it are of no more use and are released at once. A workspace removes the tables it wrote
 as soon as its operator is done with them; only the (small) result table of an
 operator outlives it, until the Python process ends.
 """
@@ -19,6 +20,9 @@ from ..session import job_path, new_run_id
 #: Largest number of rows (of a few fixed-width columns) that is sent to every executor.
 BROADCAST_ROWS = 2_000_000
 
+#: Spark setting that removes a query's shuffle files when the query ends.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Workspace:
     """Tables written by one run of an operator; use as a context manager."""
@@ -30,16 +34,28 @@ class Workspace:
     def table(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` once and read it back; gone when the workspace closes."""
         path = f"{self.path}/work/{name}"
-        df.write.parquet(path, partitionBy=partition_by)
+        self._write(df, path, partition_by)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def result(self, df: DataFrame, name: str = "result") -> DataFrame:
         """Write ``df`` once and read it back; stays until the process ends."""
         path = f"{self.path}/{name}"
-        df.write.parquet(path)
+        self._write(df, path)
         atexit.register(self._remove, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _write(self, df: DataFrame, path: str, partition_by: str | None = None) -> None:
+        before = self.spark.conf.get(RELEASE_SHUFFLES)
+        self.spark.conf.set(RELEASE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path, partitionBy=partition_by)
+        finally:
+            self.spark.conf.set(RELEASE_SHUFFLES, before)
+
+    def drop(self, name: str) -> None:
+        """Remove a table of this workspace after its last reader."""
+        self._remove(f"{self.path}/work/{name}")
+
     def _remove(self, path: str) -> None:
         context = self.spark.sparkContext
         if context._jsc is None:  # the session was stopped before the process ended

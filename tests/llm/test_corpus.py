@@ -39,7 +39,7 @@ def made_up_words(rng, n):
 ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "one"), (4, "one"), (None, "one two three"), (5, "é" * 5000)]
 
 
-@pytest.mark.parametrize("words,percent,block", [(3, 90, 256), (5, 80, 256), (5, 80, 3)])
+@pytest.mark.parametrize("words,percent,block", [(3, 90, 256), (5, 80, 256), (5, 80, 3), (3, 50, 256), (2, 30, 3)])
 def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, words, percent, block):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
     rng = random.Random(3)
@@ -48,7 +48,7 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, words, perc
         base = made_up_words(rng, rng.choice([8, 30, 120, 400]))
         for _ in range(12):
             copy = list(base)
-            for _ in range(rng.randint(0, max(1, len(base) // 40))):
+            for _ in range(rng.randint(0, max(1, len(base) // (40 if percent >= 80 else 8)))):
                 copy[rng.randrange(len(copy))] = "edited" + str(rng.random())
             rows.append((100 + len(rows), " ".join(copy).upper() if rng.random() < 0.2 else "  ".join(copy)))
     sets = {}
@@ -72,6 +72,15 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, words, perc
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(label.values()))
 
 
+def test_all_texts_of_a_repeated_doc_id_share_their_links(spark):
+    rng = random.Random(5)
+    first, second, third = ([made_up_words(rng, 60) for _ in range(3)])
+    near = [*second[:-1], "edited"]
+    rows = [(7, first), (7, second), (8, near), (3, first), (9, third), (4, third), (9, first), (6, made_up_words(rng, 60))]
+    got = near_duplicate_groups(docs(spark, [(i, " ".join(t)) for i, t in rows]), 3, 80).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(3, 3), (4, 3), (6, 6), (7, 3), (7, 3), (8, 3), (9, 3), (9, 3)]
+
+
 def test_quality_learns_from_preferences(spark):
     rng = random.Random(5)
     good = [(i, " ".join(made_up_words(rng, 60)) + ".") for i in range(150)]
