@@ -19,9 +19,8 @@ Jaccard similarity of their sets reaches a threshold. No link is missed:
    the start. Each document is first compared with one member of its groups, which
    joins most near copies. Groups that still hold several components are compared
    within themselves, in blocks of bounded size that return only the links that
-   join components; no pairs are emitted. The parts two documents share are counted
-   first: linked ones share more than either can spare, most others fewer. Only texts
-   of documents that still have a possible partner are read.
+   join components; no pairs are emitted. A pair is compared under one of its keys
+   only, and a text is sent only to the groups in which it is compared.
 
 Hashes of n-grams have 64 bits; see ``wordhash``.
 """
@@ -151,22 +150,32 @@ def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
     return np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
 
 
+def _agreeing(lists: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """For each two lists, how many elements they share."""
+    n, place = len(lists), np.unique(np.concatenate(lists), return_inverse=True)[1]
+    owner = np.repeat(np.arange(n), [len(x) for x in lists])
+    shared = np.bincount(place)[place] > 1
+    place, owner = np.unique(place[shared], return_inverse=True)[1], owner[shared]
+    total = np.zeros((n, n), dtype=np.float32)
+    places = int(place.max(initial=-1)) + 1
+    width = min(width, max(places, 1))
+    for start in range(0, places, width):
+        here = (place >= start) & (place < start + width)
+        held = np.bincount(owner[here] * width + place[here] - start, minlength=n * width).reshape(n, width).astype(np.float32)
+        total += held @ held.T
+    return total
+
+
 def _due(block: pa.Table) -> np.ndarray:
     """For each two documents of a block, whether they are to be compared here.
 
     Pairs that also meet under a smaller key are compared there, and pairs from one
-    part of a group in the block that holds that part alone. Pairs of one component need no
-    comparison, and pairs that share too few sketch parts cannot be linked.
+    part of a group in the block that holds that part alone. Pairs of one component need no comparison.
     """
-    key, alone = block["key"][0].as_py(), block["row"][0] == block["column"][0]
-    groups, own, needed = (block[name].to_numpy() for name in ("component", "own", "needed"))
-    met = _in_common([keys[keys < key] for keys in _lists(block["meets"])])
-    agreeing = _in_common(_lists(block["parts"]))
-    return np.array([
-        (groups != groups[i]) & (alone | (own != own[i])) & (met(i) == 0) & (agreeing(i) >= np.maximum(needed, needed[i]))
-        if (groups != groups[i]).any() else np.zeros(len(groups), dtype=bool)
-        for i in range(len(groups))
-    ])
+    alone = block["row"][0] == block["column"][0]
+    groups, own = block["component"].to_numpy(), block["own"].to_numpy()
+    due = np.array([(groups != group) & (alone | (own != part)) for group, part in zip(groups, own)])
+    return due & (_agreeing([keys[keys < block["key"][0].as_py()] for keys in _lists(block["meets"])]) == 0)
 
 
 def _with_possible_partner(block: pa.Table) -> pa.Table:
@@ -199,13 +208,12 @@ def _links_in_block(words: int, percent: int):
 
 def linked_components(
     members: DataFrame, texts: DataFrame, words: int, percent: int, ws: Workspace,
-    sketches: DataFrame | None = None, known: DataFrame | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """(node, component) of linked texts, but for each component's smallest node.
 
     ``members`` holds (key, doc_id): texts that share a key are compared, all with all where
-    need be. ``texts`` holds (doc_id, text). ``sketches`` may hold (doc_id, parts, needed): linked texts
-    share at least ``needed`` parts. ``known`` may hold links (a, b) that need no comparison.
+    need be. ``texts`` holds (doc_id, text). ``known`` may hold links (a, b) that need no comparison.
     """
     first = members.groupBy("key").agg(F.min("doc_id").alias("b"))
     pairs = members.join(first, "key").where("doc_id <> b").groupBy(F.col("doc_id").alias("a")).agg(F.min("b").alias("b"))
@@ -225,24 +233,18 @@ def linked_components(
     )
     open_keys = ws.table(open_keys, "open_keys")
     still_open = ws.table(placed.join(small_side(open_keys), "key"), "still_open")
-    about = still_open.groupBy("doc_id").agg(F.collect_set("key").alias("meets"))
-    if sketches is None:
-        about = about.withColumns({"parts": F.col("meets"), "needed": F.lit(1)})
-    else:
-        about = about.join(sketches, "doc_id")
-    about = ws.table(about, "about")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     blocks = (
         still_open
         .select("key", "doc_id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("key", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "doc_id", "component", "own")
     )
-    possible = (
-        blocks.join(about, "doc_id").groupBy("key", "row", "column").applyInArrow(_with_possible_partner, blocks.schema)
-    )
+    in_block = ["key", "row", "column"]
+    about = ws.table(still_open.groupBy("doc_id").agg(F.collect_set("key").alias("meets")), "about")
+    due = blocks.join(about, "doc_id").groupBy(in_block).applyInArrow(_with_possible_partner, blocks.schema)
     more = (
-        ws.table(possible, "possible").join(about, "doc_id").join(texts, "doc_id")
-        .groupBy("key", "row", "column")
+        ws.table(due, "due").join(about, "doc_id").join(texts, "doc_id")
+        .groupBy(in_block)
         .applyInArrow(_links_in_block(words, percent), "a long, b long")
     )
     return ws.table(component_labels(links.unionByName(ws.table(more, "more_links"))), "labels")
@@ -293,10 +295,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         texts = ws.table(
             docs.select(F.col("doc_id").cast("long"), "text").join(small_side(candidates), "doc_id", "left_semi"), "texts"
         )
-        sketches = sharing.groupBy("doc_id").agg(
-            F.collect_set(F.hash("key")).alias("parts"), (F.greatest(F.min("spare"), F.lit(0)) + 1).cast("int").alias("needed")
-        )
-        labels = linked_components(members, texts, words, percent, ws, sketches, known)
+        labels = linked_components(members, texts, words, percent, ws, known)
         grouped = nodes.join(labels, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
         return ws.result(
             profiles.select("doc_id", "n_shingles", "digest")
