@@ -23,6 +23,7 @@ from skyframe.llm.personal_data import personal_spans
 from skyframe.llm.quality import quality_scores
 from skyframe.llm.secrets import secret_spans
 from skyframe.llm.sharding import even_tree, grow, shard_manifest, with_shards
+from skyframe.llm.workspace import small_side
 
 # Extra columns whose names clash with those that operators use inside.
 DOCS = "doc_id long, text string, key long, start long, size long, component string, node long"
@@ -292,6 +293,16 @@ def test_passages_reach_to_the_borders_of_repeated_text(spark):
     assert len({r.passage_id for r in whole}) == 1
 
 
+def test_tables_with_long_lists_are_not_broadcast(spark):
+    lists = spark.range(3).selectExpr("id", "sequence(1, 10) AS places", "CAST(NULL AS array<int>) AS none").localCheckpoint()
+
+    def is_broadcast(rows):
+        side = small_side(lists, rows, ["places", "none"])
+        return "ResolvedHint" in side._jdf.queryExecution().analyzed().toString()
+
+    assert is_broadcast(33) and not is_broadcast(32)
+
+
 def test_very_long_lines_are_compared_whole(spark):
     n = (1 << 20) + 1000
     line = " ".join(map(str, range(n)))
