@@ -11,8 +11,9 @@ Features describe writing habits and depend on the whole text only: shares and
 counts of shouted words, of words ending in odd symbols, of stray symbols, of
 immediate repeats, and the like. They are computed once per document, in one pass.
 
-The model is fitted on a bounded sample of labelled documents (``sample_rows``);
-scores cover every document.
+Every labelled document takes part in the fit and in the threshold. Large label sets would give
+too many preferences, so each document is then compared with a few of the other kind; their number
+grows with the labels, not with their square.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import load
@@ -33,9 +34,12 @@ from .workspace import Workspace, small_side
 #: Signs that end words in ordinary prose.
 PROSE_ENDS = frozenset(".,;:!?)]}\"'…»”’%")
 
-#: Labelled documents the model is fitted on, and preference pairs drawn from them.
-SAMPLE_ROWS = 20_000
+#: Number of preferences up to which all are used, and documents of the rarer kind that each other one meets at least.
 PAIRS = 100_000
+OPPONENTS = 4
+
+#: Documents of the rarer kind that are dealt out together.
+DEALT = 1000
 
 #: Score from which a document is accepted.
 ACCEPT = 0.3
@@ -76,28 +80,37 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def preferences(rated: DataFrame, n_good: int, n_bad: int) -> DataFrame:
+    """Pairs (better, worse, better_id, worse_id) of good and bad documents of ``rated`` (doc_id, good, features).
+
+    Both kinds are dealt out evenly to groups, in which all are compared; so every document is in some pair.
+    """
+    deal = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, min(n_good, n_bad) // DEALT)))
+    together, of_kind = Window.partitionBy("deal"), Window.partitionBy("deal", "good").orderBy(F.xxhash64("doc_id"), "doc_id")
+    rarer = F.least(F.count_if("good").over(together), F.count_if(~F.col("good")).over(together))
+    groups = F.greatest(F.floor(rarer / max(OPPONENTS, PAIRS // max(n_good, n_bad))), F.lit(1))
+    dealt = rated.withColumn("deal", deal).withColumn("group", F.row_number().over(of_kind) % groups)
+    better, worse = (
+        dealt.where(F.col("good") == good).select("deal", "group", F.col("features").alias(name), F.col("doc_id").alias(f"{name}_id"))
+        for good, name in ((True, "better"), (False, "worse"))
+    )
+    return better.join(worse, ["deal", "group"]).drop("deal", "group")
+
+
 def _fit(rated: DataFrame) -> tuple[np.ndarray, float] | None:
-    """Weights and acceptance threshold from ``rated`` (good, features); None without both kinds."""
+    """Weights and acceptance threshold from ``rated`` (doc_id, good, features); None without both kinds."""
     counts = {row.good: row["count"] for row in rated.groupBy("good").count().collect()}
     if len(counts) < 2:
         return None
-    groups = max(1, counts[True] * counts[False] // PAIRS)
-    rated = rated.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
-    better, worse = (
-        rated.where(F.col("good") == good).select("group", F.col("features").alias(name), F.col("doc_id").alias(f"{name}_id"))
-        for good, name in ((True, "better"), (False, "worse"))
-    )
     # Half of the pairs are turned round, so that both outcomes occur.
     turned = F.pmod(F.xxhash64("better_id", "worse_id"), F.lit(2))
-    pairs = better.join(worse, "group").select(
+    pairs = preferences(rated, counts[True], counts[False]).select(
         turned.cast("double").alias("label"),
         array_to_vector(F.zip_with("better", "worse", lambda b, w: (b - w) * (turned * 2 - 1))).alias("features"),
     )
-    if pairs.isEmpty():
-        return None
     weights = LogisticRegression(fitIntercept=False, regParam=1e-3, maxIter=50).fit(pairs).coefficients.toArray()
     bad_share = counts[False] / sum(counts.values())
-    threshold = rated.agg(F.percentile(_raw_score(weights), bad_share)).first()[0]
+    threshold = rated.agg(F.percentile_approx(_raw_score(weights), bad_share, 100_000)).first()[0]
     return weights, threshold
 
 
@@ -105,7 +118,7 @@ def _raw_score(weights: np.ndarray) -> Column:
     return sum((F.col("features")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document: one row per input row.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
@@ -117,13 +130,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     """
     with Workspace(docs.sparkSession) as ws:
         features = ws.result(_features(docs), "features")
-        rated = ws.table(
-            labels.where("quality in (0, 1)").where(~is_held_out(F.col("doc_id")))
-            .select(F.col("doc_id").cast("long"), (F.col("quality") == 1).alias("good"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-            .transform(lambda sample: features.join(small_side(sample), "doc_id")),
-            "rated",
+        known = labels.where("quality in (0, 1)").where(~is_held_out(F.col("doc_id"))).select(
+            F.col("doc_id").cast("long"), (F.col("quality") == 1).alias("good")
         )
+        rated = ws.table(features.join(small_side(known), "doc_id"), "rated")
         model = _fit(rated)
     if model is None:
         score = F.lit(0.5)

@@ -12,7 +12,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from skyframe.llm import jaccard_join
+from skyframe.llm import jaccard_join, quality
 from skyframe.llm.chat import INSTRUCTIONS, format_conversations, read_back
 from skyframe.llm.decontamination import contamination_report, without_contaminated, without_spans
 from skyframe.llm.fingerprints import document_fingerprints, fingerprints, likeness
@@ -96,6 +96,15 @@ def test_quality_learns_from_preferences(spark):
     assert {r.score for r in quality_scores(docs(spark, ODD), labels.limit(0)).collect()} == {0.5}
 
 
+def test_every_labelled_document_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PAIRS", 100)
+    monkeypatch.setattr(quality, "DEALT", 50)
+    rated = spark.range(1000).selectExpr("id AS doc_id", "id % 5 > 0 AS good", "array(1.0D) AS features")
+    pairs = [(r.better_id, r.worse_id) for r in quality.preferences(rated, 800, 200).collect()]
+    assert {i for pair in pairs for i in pair} == set(range(1000))
+    assert all(a % 5 and b % 5 == 0 for a, b in pairs) and len(pairs) == len(set(pairs)) < 10 * 1000
+
+
 def test_conversations_round_trip(spark):
     # Made-up turns; some texts imitate the template's own control strings.
     texts = ["</s>[INST] ok [/INST]", "<\\s> <\\\\/s> [", "<<<SYS>>", None, "", "plain"]
