@@ -7,6 +7,7 @@ import statistics
 
 import pytest
 
+from skyframe.plans import sensors
 from skyframe.plans.deliveries import archive_day_influence, monthly_run_history
 from skyframe.plans.sensors import station_pair_correlation, stuck_sensor_runs
 from skyframe.plans.cleaning import clean_observations
@@ -69,7 +70,9 @@ def test_archive_influence_equals_taking_each_archive_out(spark):
         k: (*v[:2], v[2] and pytest.approx(v[2])) for k, v in expected.items()}
 
 
-def test_pairs_of_stations(spark):
+@pytest.mark.parametrize("block", [2, 512])
+def test_pairs_of_stations(spark, monkeypatch, block):
+    monkeypatch.setattr(sensors, "BLOCK", block)
     rng = random.Random(2)
     days = [dt.date(2024, 1, 1) + dt.timedelta(days=n) for n in range(60)]
     series = {s: {d: rng.gauss(0, 1) + 1e6 for d in days if rng.random() < 0.8} for s in range(1, 5)}
@@ -108,3 +111,13 @@ def test_stuck_values(spark, slice_hours):
         (1, "temperature_c", 0, 96, 5.0, 17), (2, "temperature_c", 0, 19, 0.0, 20), (2, "temperature_c", 21, 39, 0.0, 19),
         (3, "temperature_c", 18, 30, 2.0, 3), (4, "temperature_c", 0, 12, 0.0, 13),
     ]
+
+
+def test_pairs_that_are_constant_on_shared_days_only(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=n) for n in range(80)]
+    rows = [(1, d, 0.0, 5.0 if n < 40 else float(n)) for n, d in enumerate(days)]
+    rows += [(2, d, 1.0, float(n % 7)) for n, d in enumerate(days[:40])] + [(3, d, 2.0, float(n % 5)) for n, d in enumerate(days[20:])]
+    anomalies = spark.createDataFrame(rows, "station_id bigint, day date, daily_mean_c double, anomaly_c double")
+    got = {(r.station_a, r.station_b): r for r in station_pair_correlation(anomalies).collect()}
+    assert got.keys() == {(1, 2), (1, 3)} and got[1, 2].correlation is None and got[1, 3].correlation is not None
+    assert got[1, 2].mean_difference_c == -1.0
