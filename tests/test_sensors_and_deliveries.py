@@ -113,6 +113,13 @@ def test_stuck_values(spark, slice_hours):
     ]
 
 
+def test_readings_are_brought_together_once_to_find_stuck_values(spark):
+    clean = spark.createDataFrame([], "station_id bigint, formatted_date timestamp, temperature_c double, humidity double, "
+                                      "wind_speed_kmh double, pressure_millibars double")
+    plan = stuck_sensor_runs(clean)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # readings by slice, then what is left by station
+
+
 def test_pairs_that_are_constant_on_shared_days_only(spark):
     days = [dt.date(2024, 1, 1) + dt.timedelta(days=n) for n in range(80)]
     rows = [(1, d, 0.0, 5.0 if n < 40 else float(n)) for n, d in enumerate(days)]
