@@ -8,12 +8,13 @@ any size is summarised without being gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timeparse import utc_day, utc_month
-from ..session import shared_dir
-from .cleaning import load_clean
+from .cleaning import load_clean, shared
 from .stations import normalised_condition
 
 QUANTILES = [0.5, 0.9, 0.99]
@@ -74,47 +75,31 @@ def sigma_clipped_monthly_means(clean: DataFrame, k: float = 3.0) -> DataFrame:
     """Mean and population std of temperature per station-month after repeated k-sigma clipping.
 
     Equal values are clipped together, so the passes run over one row per
-    (station, month, distinct value) with its multiplicity. Each pass is a
-    grouped aggregate and a join, checkpointed to keep the lineage short; the
-    loop ends when a pass removes nothing anywhere (a group whose pass removed
-    nothing keeps its statistics, so it would never remove anything later).
+    (station, month, distinct value) with its multiplicity. A month from which a pass
+    removes nothing is settled; only the kept values of the others go into the next pass.
     """
-    values = (
-        clean.groupBy("station_id", utc_month("formatted_date").alias("month"), F.col("temperature_c").alias("v"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("kept", F.lit(True))
-        .checkpoint(eager=True)
-    )
     keys = ["station_id", "month"]
+    of_month = Window.partitionBy(*keys)
+    values = clean.groupBy("station_id", utc_month("formatted_date").alias("month"), F.col("temperature_c").alias("v")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    values, settled = values.withColumn("_all", F.sum("n").over(of_month)), []
     while True:
-        kept_only = values.where("kept")
-        stats = kept_only.groupBy(*keys).agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("_m"))
+        kept = F.sum("n").over(of_month)
         # Population std from deviations about the mean (two passes, for accuracy).
-        dev = kept_only.join(stats, keys, "inner").groupBy(*keys).agg(
-            F.first("_m").alias("_m"),
-            F.sqrt(F.sum(F.pow(F.col("v") - F.col("_m"), 2) * F.col("n")) / F.sum("n")).alias("_s"),
-        )
-        marked = values.join(dev, keys, "left").withColumn(
-            "_drop", F.col("kept") & (F.abs(F.col("v") - F.col("_m")) > F.lit(k) * F.col("_s"))
+        marked = (
+            values.withColumn("_m", F.sum(F.col("v") * F.col("n")).over(of_month) / kept)
+            .withColumn("_s", F.sqrt(F.sum(F.pow(F.col("v") - F.col("_m"), 2) * F.col("n")).over(of_month) / kept))
+            .withColumn("_drop", F.coalesce(F.abs(F.col("v") - F.col("_m")) > F.lit(k) * F.col("_s"), F.lit(False)))
+            .withColumn("_open", F.max("_drop").over(of_month))
         )
-        removed_now = marked.where("_drop").limit(1).count()
-        values = (
-            marked.select(*keys, "v", "n", (F.col("kept") & ~F.col("_drop")).alias("kept")).checkpoint(eager=True)
-        )
-        if removed_now == 0:
+        marked = shared(marked)
+        settled.append(marked.where("NOT _open"))
+        values = marked.where("_open AND NOT _drop").select(*keys, "v", "n", "_all")
+        if values.isEmpty():
             break
-    final = values.groupBy(*keys).agg(
-        F.sum(F.when(F.col("kept"), F.col("n")).otherwise(0)).alias("kept"),
-        F.sum(F.when(~F.col("kept"), F.col("n")).otherwise(0)).alias("removed"),
-    )
-    kept_vals = values.where("kept")
-    m = kept_vals.groupBy(*keys).agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean_c"))
-    s = kept_vals.join(m, keys).groupBy(*keys).agg(
-        F.first("mean_c").alias("mean_c"),
-        F.sqrt(F.sum(F.pow(F.col("v") - F.col("mean_c"), 2) * F.col("n")) / F.sum("n")).alias("std_c"),
-    )
-    return final.join(s, keys, "left").select(
-        "station_id", "month", F.col("kept").cast("bigint"), F.col("removed").cast("bigint"), "mean_c", "std_c"
+    return reduce(DataFrame.unionByName, settled).groupBy(*keys).agg(
+        F.sum("n").alias("kept"), (F.first("_all") - F.sum("n")).alias("removed"), F.first("_m").alias("mean_c"), F.first("_s").alias("std_c")
     )
 
 
@@ -131,6 +116,5 @@ def run_approx_condition_heavy_hitters(spark: SparkSession, tables_dir: str) ->
 
 
 def run_sigma_clipped_monthly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    shared_dir(spark)
-    return sigma_clipped_monthly_means(load_clean(spark, tables_dir, materialise=True))
+    return sigma_clipped_monthly_means(load_clean(spark, tables_dir))
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from conftest import tables_dir
+from skyframe.plans import summaries
 from skyframe.plans.cleaning import load_clean
 from skyframe.plans.stations import normalised_condition
 from skyframe.plans.summaries import (
@@ -90,3 +93,14 @@ def test_sigma_clipping_matches_brute_force(spark, clean_pair):
         assert (row.kept, row.removed) == (len(v), len(g) - len(v))
         assert row.mean_c == pytest.approx(v.mean(), rel=1e-9, abs=1e-9)
         assert row.std_c == pytest.approx(v.std(), rel=1e-9, abs=1e-9)
+
+
+def test_clipping_goes_on_only_where_values_were_removed(spark, monkeypatch):
+    rows = [(s, dt.datetime(2024, 1, 1, n % 24), float(n % 10)) for s in range(5) for n in range(100)]
+    rows += [(0, dt.datetime(2024, 1, 2), 1000.0), (0, dt.datetime(2024, 1, 2), 50.0)]
+    clean, passes = spark.createDataFrame(rows, "station_id bigint, formatted_date timestamp, temperature_c double"), []
+    write = summaries.shared
+    monkeypatch.setattr(summaries, "shared", lambda df: passes.append(write(df)) or passes[-1])
+    got = {r.station_id: (r.kept, r.removed, r.mean_c) for r in summaries.sigma_clipped_monthly_means(clean).collect()}
+    assert got == {0: (100, 2, 4.5)} | {s: (100, 0, 4.5) for s in range(1, 5)}
+    assert [p.count() for p in passes] == [52, 11, 10]
