@@ -23,7 +23,7 @@ from skyframe.llm.personal_data import personal_spans
 from skyframe.llm.quality import quality_scores
 from skyframe.llm.secrets import secret_spans
 from skyframe.llm.sharding import even_tree, grow, shard_manifest, with_shards
-from skyframe.llm.workspace import small_side
+from skyframe.llm.workspace import Workspace, small_side
 
 # Extra columns whose names clash with those that operators use inside.
 DOCS = "doc_id long, text string, key long, start long, size long, component string, node long"
@@ -73,6 +73,24 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, words, perc
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(label.values()))
 
 
+def test_members_of_a_crowd_are_sent_once_per_key(spark, monkeypatch):
+    """Made-up copies with one edit each: those edited at the same place link, the others fall just short."""
+    base = made_up_words(random.Random(5), 100)
+    rows = [(i, " ".join([*base[: 10 + i % 16 * 5], f"edited{i}", *base[11 + i % 16 * 5 :]])) for i in range(600)]
+    crowds, table = [], Workspace.table
+
+    def watched(self, df, name, *rest):
+        out = table(self, df, name, *rest)
+        if name == "still_open":
+            crowds.extend(out.groupBy("key", "blocks").count().collect())
+        return out
+
+    monkeypatch.setattr(Workspace, "table", watched)
+    got = near_duplicate_groups(docs(spark, rows), 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 16 for i in range(600)}
+    assert max(c["count"] for c in crowds) > 256 and {c["blocks"] for c in crowds} == {1}
+
+
 def test_all_texts_of_a_repeated_doc_id_share_their_links(spark):
     rng = random.Random(5)
     first, second, third = ([made_up_words(rng, 60) for _ in range(3)])
