@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "None", "#N/A"]
 
 
-# Characters that no decimal number holds.
-NOT_DECIMAL = r"[^0-9.eE+\-\s]"
+# Characters of decimal numbers, and the white space that may stand around them.
+DECIMAL = "0123456789.eE+- \t\n\x0b\f\r"
 
 
 def _as_col(c) -> Column:
@@ -39,14 +39,11 @@ def clean_text(text) -> Column:
 def to_double(text, name: str) -> Column:
     """Measure text as DOUBLE; missing gives NULL, NaN gives NULL, junk raises.
 
-    The cast result is referenced twice only (the junk check and the value),
-    keeping the generated code of a wide projection small.
+    Only text made of ``DECIMAL`` characters is cast: the cast alone also takes type
+    suffixes, hexadecimal and names of special values. Trimming those characters
+    away tests this many times faster than a regular expression.
     """
     text = _as_col(text)
-    value = text.try_cast("double")
-    # The cast alone also takes type suffixes, hexadecimal and names of special values.
-    junk = (value.isNull() | text.rlike(NOT_DECIMAL)) & text.isNotNull() & ~text.isin(MISSING_TOKENS)
+    value = F.when((F.ltrim(text, F.lit(DECIMAL)) == "") & (text != ""), text).try_cast("double")
     message = F.concat(F.lit(f"Measure {name} is not a number: '"), text, F.lit("'"))
-    return F.when(junk, F.raise_error(message).cast("double")).otherwise(
-        F.nanvl(value, F.lit(None).cast("double"))
-    )
+    return F.coalesce(value, F.when(~text.isin(MISSING_TOKENS), F.raise_error(message).cast("double")))

@@ -84,6 +84,13 @@ def test_junk_number_fails_the_job(spark):
         df.select(to_double("t", "temperature_c")).collect()
 
 
+def test_measures_are_typed_without_a_regular_expression(spark):
+    texts = [" 1.5", "2\t", "\n-.5e1 ", "+7."]
+    typed = spark.createDataFrame([(t,) for t in texts], "t string").select(to_double("t", "pressure").alias("v"))
+    assert [r.v for r in typed.collect()] == [1.5, 2.0, -5.0, 7.0]
+    assert "RLIKE" not in typed._jdf.queryExecution().toString().upper()  # it takes most of the time of typing
+
+
 def test_null_aware_predicates(spark):
     df = spark.createDataFrame([(None,), (float("nan"),), (-50.0,), (50.0,), (50.01,)], "v double")
     rows = df.select(in_range("v", -50, 50), outside("v", -50, 50), above("v", 50), below("v", -50),
