@@ -44,6 +44,6 @@ def to_double(text, name: str) -> Column:
     away tests this many times faster than a regular expression.
     """
     text = _as_col(text)
-    value = F.when((F.ltrim(text, F.lit(DECIMAL)) == "") & (text != ""), text).try_cast("double")
+    value = F.when(F.ltrim(text, F.lit(DECIMAL)) == "", text).try_cast("double")
     message = F.concat(F.lit(f"Measure {name} is not a number: '"), text, F.lit("'"))
     return F.coalesce(value, F.when(~text.isin(MISSING_TOKENS), F.raise_error(message).cast("double")))

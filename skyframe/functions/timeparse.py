@@ -3,7 +3,7 @@
 Observation times arrive as text in one of three written forms. Each form is
 recognised by the shape of the whole text first (so trailing characters, a
 one-digit fraction or a ``Z`` suffix never slip through a lenient parser) and
-then parsed with a strict calendar, so impossible dates such as 30 February or
+then cast, which keeps to the calendar, so impossible dates such as 30 February or
 hour 25 come out NULL instead of failing the job.
 
 Everything here is a native Catalyst expression: no Python runs per row.
@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted written forms, in the order they are tried:
-# (form name, whole-text shape as a regular expression, Spark datetime pattern).
+_SECONDS = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
+
+# The accepted written forms, in the order they are tried: form name, and what follows the seconds.
 # Zone-less text is read in the session time zone, which jobs pin to UTC.
 TIME_FORMS = [
-    ("offset_millis", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3} [+-]\d{4}$", "yyyy-MM-dd HH:mm:ss.SSS Z"),
-    ("offset_colon", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ssXXX"),
-    ("zoneless", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
+    ("offset_millis", r"\.\d{3} [+-]\d{4}"),
+    ("offset_colon", r"[+-]\d{2}:\d{2}"),
+    ("zoneless", ""),
 ]
 
 INVALID_FORM = "invalid"
@@ -30,22 +31,22 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parse_form(text: Column, shape: str, pattern: str) -> Column:
-    return F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(pattern)))
+def _parse(text: Column, *endings: str) -> Column:
+    """UTC instant of text that has one of the ``endings`` after its seconds, else NULL."""
+    return F.when(text.rlike(rf"\A{_SECONDS}({'|'.join(endings)})\z"), text).try_cast("timestamp")
 
 
 def parse_utc(text) -> Column:
     """UTC instant of observation-time text, NULL when no form fits."""
-    text = _as_col(text)
-    return F.coalesce(*[_parse_form(text, shape, pattern) for _, shape, pattern in TIME_FORMS])
+    return _parse(_as_col(text), *[ending for _, ending in TIME_FORMS])
 
 
 def time_form(text) -> Column:
     """Name of the written form the text parses under, else ``'invalid'``."""
     text = _as_col(text)
     expr = F.lit(INVALID_FORM)
-    for name, shape, pattern in reversed(TIME_FORMS):
-        expr = F.when(_parse_form(text, shape, pattern).isNotNull(), F.lit(name)).otherwise(expr)
+    for name, ending in reversed(TIME_FORMS):
+        expr = F.when(_parse(text, ending).isNotNull(), F.lit(name)).otherwise(expr)
     return expr
 
 

@@ -41,8 +41,13 @@ def deduplicate_readings(typed: DataFrame) -> DataFrame:
 
 
 def complete_readings(df: DataFrame) -> DataFrame:
-    """Rows having an observation time and every required measure."""
-    return df.where(all_present("formatted_date", *REQUIRED_MEASURES))
+    """Rows having an observation time and every required measure.
+
+    The typed values pass through ``inline``, which makes the filter read them.
+    Without it the filter moves below the typing and types its columns again.
+    """
+    typed = df.select(F.inline(F.array(F.struct(*df.columns))))
+    return typed.where(all_present("formatted_date", *REQUIRED_MEASURES))
 
 
 def clean_observations(typed: DataFrame, carry=()) -> DataFrame:

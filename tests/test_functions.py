@@ -50,6 +50,8 @@ TIME_CASES = [
     ("2024-02-01 01:00:00.5 +0100", "invalid", None),
     ("2024-02-01 01:00:00.000 +0100 ", "invalid", None),
     ("2024-02-01 01:00:00Z", "invalid", None),
+    ("2024-02-01 01:00:00\n", "invalid", None),
+    ("2024-02-01 01:00:00+19:00", "invalid", None),
     ("2023-02-30 25:61:00", "invalid", None),
     ("2023-02-30 10:00:00", "invalid", None),
     ("31/01/2024 10:00", "invalid", None),

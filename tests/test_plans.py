@@ -9,6 +9,7 @@ import re
 import pytest
 
 from conftest import tables_dir
+from skyframe.plans.cleaning import complete_readings, load_typed
 
 MODULES = ["cleaning", "weather", "stations", "series", "neighbors", "summaries", "store"]
 # Jobs that write output or publish: their returned frame is read back from storage.
@@ -98,3 +99,9 @@ def test_published_tables_are_built_without_python_or_global_windows(spark):
     for df in (typed, reading_quarantine(typed)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert not PYTHON_NODES.search(plan) and global_windows(plan) == 0, plan
+
+
+def test_filter_for_complete_readings_does_not_type_again(spark):
+    typed = load_typed(spark, tables_dir("sf0.001"))
+    plan = complete_readings(typed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast(temperature_c") == 1
