@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.predicates import above, outside
 from ..functions.timeparse import hours_between, utc_month
 from ..operators.dedup import first_copies, null_safe_equal_on
+from ..operators.timeslice import MICROS_PER_HOUR, sliced_window, with_halo
 from ..plans.cleaning import clean_observations, complete_readings
 from ..plans.store import current_store, fresh_aggregates, upsert
 from ..sources.readings import CONTENT_COLUMNS, SOURCE_ORDER, TYPED_COLUMNS, typed_readings
@@ -164,6 +165,7 @@ def read_alerts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 HOURLY_TABLE = "hourly_means"
+HOUR_PARTS_TABLE = "sliding_24h_hours"
 SLIDING_TABLE = "sliding_24h"
 SESSION_TABLE = "precip_sessions"
 
@@ -206,19 +208,69 @@ def start_hourly_means(raw: DataFrame, source_files: DataFrame, root: str, check
     return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
 
 
+def sliding_windows(hours: DataFrame, width: int = 24, slice_hours: int = 7 * 24) -> DataFrame:
+    """Windows of ``width`` hours starting every whole hour, put together from hourly parts.
+
+    ``hours`` has one row per station and ``hour`` with a reading. ``_batch`` of a
+    window is the latest one of its hours.
+    """
+    reach_us = (width - 1) * MICROS_PER_HOUR
+    one_day, one_hour = F.expr("INTERVAL 1 DAY"), F.expr("INTERVAL 1 HOUR")
+    first_day = F.date_trunc("day", F.col("hour") - F.expr(f"INTERVAL {width - 1} HOURS"))
+    spans = hours.select("station_id", first_day.alias("_from"), F.date_trunc("day", "hour").alias("_to")).distinct()
+    days = spans.select("station_id", F.explode(F.sequence("_from", "_to", one_day)).alias("_day")).distinct()
+    starts = days.select(
+        "station_id", F.explode(F.sequence(F.col("_day"), F.col("_day") + one_day - one_hour, one_hour)).alias("hour")
+    )
+    grid = hours.unionByName(starts, allowMissingColumns=True).groupBy("station_id", "hour").agg(
+        *[F.max(c).alias(c) for c in ("readings", "temperature_sum", "max_wind_speed_kmh", "_batch")]
+    )
+    frame = sliced_window(["station_id"]).rangeBetween(0, reach_us)
+    windows = with_halo(grid, "hour", lookahead_us=reach_us, slice_hours=slice_hours).select(
+        "station_id",
+        F.col("hour").alias("window_start"),
+        F.sum("readings").over(frame).alias("readings"),
+        (F.sum("temperature_sum").over(frame) / F.sum("readings").over(frame)).alias("avg_temperature_c"),
+        F.max("max_wind_speed_kmh").over(frame).alias("max_wind_speed_kmh"),
+        F.max("_batch").over(frame).alias("_batch"),
+        "_home",
+    )
+    return windows.where(F.col("_home") & F.col("readings").isNotNull()).drop("_home")
+
+
 def start_sliding_24h(raw: DataFrame, source_files: DataFrame, root: str, checkpoint: str, trigger=None):
-    """24-hour windows starting every whole hour, per station, updated as rows arrive."""
-    agg = _distinct_clean(raw, source_files).groupBy(
-        "station_id", F.window("formatted_date", "24 hours", "1 hour")
-    ).agg(
+    """24-hour windows starting every whole hour, per station, updated as rows arrive.
+
+    A reading counts in 24 windows, so the stream keeps sums per hour. Each batch
+    writes the hours it changed, and the windows that hold one of them.
+    """
+    agg = _distinct_clean(raw, source_files).groupBy("station_id", F.window("formatted_date", "1 hour")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.avg("temperature_c").alias("avg_temperature_c"),
+        F.sum("temperature_c").alias("temperature_sum"),
         F.max("wind_speed_kmh").alias("max_wind_speed_kmh"),
     )
-    out = agg.select(
-        "station_id", F.col("window.start").alias("window_start"), "readings", "avg_temperature_c", "max_wind_speed_kmh"
-    )
-    writer = out.writeStream.outputMode("update").foreachBatch(_append_updates(root, SLIDING_TABLE))
+    out = agg.select("station_id", F.col("window.start").alias("hour"), "readings", "temperature_sum", "max_wind_speed_kmh")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        key = _batch_key(epoch)
+        if committed_batch(spark, root, key):
+            return
+        changed = batch.withColumn("_batch", F.lit(epoch)).persist()
+        try:
+            hours = changed
+            earlier = read_appended(spark, root, HOUR_PARTS_TABLE)
+            if earlier is not None:
+                # Windows that hold a changed hour reach into the days beside it.
+                near = changed.select("station_id", F.explode(F.array(*[F.date_add("hour", n) for n in (-1, 0, 1)])).alias("_day")).distinct()
+                beside = earlier.withColumn("_day", F.to_date("hour")).join(near, ["station_id", "_day"], "left_semi").drop("_day")
+                hours = latest_per_key(beside.unionByName(changed).withColumn("_last", F.col("_batch")), ["station_id", "hour"], "_last")
+            windows = sliding_windows(hours).where(F.col("_batch") == epoch)
+            append_batch(spark, root, {HOUR_PARTS_TABLE: changed, SLIDING_TABLE: windows}, key)
+        finally:
+            changed.unpersist()
+
+    writer = out.writeStream.outputMode("update").foreachBatch(handle)
     return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
 
 

@@ -73,6 +73,20 @@ def test_hourly_means_with_late_rows(spark, scratch, landing_parts):
     assert _rows(got) == _rows(expected)
 
 
+def test_sliding_windows_with_late_rows(spark, scratch, landing_parts):
+    root, ck = os.path.join(scratch, "sliding"), os.path.join(scratch, "ck")
+    _run_in_stages(spark, scratch, landing_parts, lambda raw, f: jobs.start_sliding_24h(raw, f, root, ck))
+    got = jobs.read_latest(spark, root, jobs.SLIDING_TABLE, ["station_id", "window_start"]).select(
+        "station_id", "window_start", "readings", "avg_temperature_c", "max_wind_speed_kmh")
+    clean = load_clean(spark, tables_dir("sf0.001"))
+    expected = clean.groupBy("station_id", F.window("formatted_date", "24 hours", "1 hour").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("temperature_c"), F.max("wind_speed_kmh"))
+    assert _rows(got) == _rows(expected)
+    # What the stream keeps grows with the hours that have readings, not with their windows.
+    hours = jobs.read_latest(spark, root, jobs.HOUR_PARTS_TABLE, ["station_id", "hour"])
+    assert hours.count() == clean.select("station_id", F.date_trunc("hour", "formatted_date")).distinct().count()
+
+
 def test_monthly_upsert_matches_batch(spark, scratch, landing_parts):
     root, ck = os.path.join(scratch, "upsert"), os.path.join(scratch, "ck")
     seed = tables.load(spark, tables_dir("sf0.001"), tables.STATION_MONTH_STORE)
